@@ -259,3 +259,25 @@ def log_beta(a: Column, b: Column) -> Column:
 
 Z975 = special.norm_ppf(0.975)
 Z80 = special.norm_ppf(0.8)
+
+
+@pandas_udf(DoubleType())
+def _shapiro_p_udf(w: pd.Series, n: pd.Series) -> pd.Series:
+    wv, nv = _pd_float(w), _pd_float(n)
+    out = [float("nan") if (pd.isna(a) or pd.isna(b)) else special.shapiro_p(a, int(b)) for a, b in zip(wv, nv)]
+    return pd.Series(out, dtype="float64")
+
+
+@pandas_udf(DoubleType())
+def _anderson_p_udf(a2: pd.Series, n: pd.Series) -> pd.Series:
+    av, nv = _pd_float(a2), _pd_float(n)
+    out = [float("nan") if (pd.isna(a) or pd.isna(b)) else special.anderson_p(a, int(b)) for a, b in zip(av, nv)]
+    return pd.Series(out, dtype="float64")
+
+
+def shapiro_p(w: Column, n: Column) -> Column:
+    return _nan_to_null(_shapiro_p_udf(w.cast("double"), n.cast("double")))
+
+
+def anderson_p(a2: Column, n: Column) -> Column:
+    return _nan_to_null(_anderson_p_udf(a2.cast("double"), n.cast("double")))

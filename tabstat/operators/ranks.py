@@ -24,6 +24,39 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 64
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", broadcast: bool = False,
+                   nulls: bool = True) -> DataFrame:
+    """Join on ``keys`` where NULL matches NULL (a NULL group is a group of its own).
+
+    Key columns are renamed on both sides before the join, so joining a
+    DataFrame with one derived from it is never ambiguous. With
+    ``nulls=False`` (keys known never to be NULL) it is a plain equi-join.
+    """
+    keys = list(keys)
+    if not keys:
+        return left.crossJoin(F.broadcast(right) if broadcast else right)
+    if not nulls:
+        return left.join(F.broadcast(right) if broadcast else right, keys, how)
+    lren = left.select(*[F.col(f"`{c}`").alias(f"__l_{c}") if c in keys else F.col(f"`{c}`") for c in left.columns])
+    rren = right.select(*[F.col(f"`{c}`").alias(f"__r_{c}") if c in keys else F.col(f"`{c}`") for c in right.columns])
+    if broadcast:
+        rren = F.broadcast(rren)
+    cond = None
+    for k in keys:
+        c = F.col(f"__l_{k}").eqNullSafe(F.col(f"__r_{k}"))
+        cond = c if cond is None else cond & c
+    joined = lren.join(rren, cond, how)
+    key_cols = [
+        (F.coalesce(F.col(f"__l_{k}"), F.col(f"__r_{k}")) if how in ("right", "full", "outer", "full_outer", "right_outer") else F.col(f"__l_{k}")).alias(k)
+        for k in keys
+    ]
+    rest_l = [F.col(f"`{c}`") for c in left.columns if c not in keys]
+    rest_r = [F.col(f"`{c}`") for c in right.columns if c not in keys]
+    if how in ("left_semi", "semi", "left_anti", "anti"):
+        return joined.select(*key_cols, *rest_l)
+    return joined.select(*key_cols, *rest_l, *rest_r)
+
+
 def value_counts(df: DataFrame, keys: Sequence[str], value: str, extra: dict[str, Column] | None = None) -> DataFrame:
     """Counts per (keys, value) with optional conditional counts (for example per arm)."""
     aggs = [F.count(F.lit(1)).alias("cnt")]
@@ -39,6 +72,7 @@ def distinct_ranks(
     extra: dict[str, Column] | None = None,
     buckets: int = DEFAULT_BUCKETS,
     counted: bool = False,
+    null_keys: bool = False,
 ) -> DataFrame:
     """One row per (keys, distinct value): cnt, before (rows with a smaller value), n, avg_rank.
 
@@ -52,7 +86,7 @@ def distinct_ranks(
         F.percentile_approx(F.col(value).cast("double"), fractions, 10000).alias("__cuts")
     )
     # One small row per key (bucket cut points): a size bound of keys x buckets.
-    bucketed = counts.join(F.broadcast(cuts), keys, "left") if keys else counts.crossJoin(F.broadcast(cuts))
+    bucketed = null_safe_join(counts, cuts, keys, "left", broadcast=True, nulls=null_keys)
     bucketed = bucketed.withColumn(
         "__bucket",
         F.coalesce(F.size(F.filter(F.col("__cuts"), lambda c: c < F.col(value).cast("double"))), F.lit(0)),
@@ -65,7 +99,7 @@ def distinct_ranks(
     totals = totals.withColumn("__offset", F.coalesce(F.sum("__btot").over(w_b), F.lit(0))).withColumn(
         "n", F.sum("__btot").over(w_all)
     )
-    out = bucketed.join(F.broadcast(totals.drop("__btot")), keys + ["__bucket"])
+    out = null_safe_join(bucketed, totals.drop("__btot"), keys + ["__bucket"], broadcast=True, nulls=null_keys)
     out = out.withColumn("before", (F.col("__offset") + F.col("__before_in")).cast("long"))
     out = out.withColumn("avg_rank", F.col("before").cast("double") + (F.col("cnt").cast("double") + 1.0) / 2.0)
     return out.drop("__bucket", "__before_in", "__offset")
@@ -77,13 +111,14 @@ def exact_quantiles(
     value: str,
     probs: dict[str, float],
     ranks: DataFrame | None = None,
+    null_keys: bool = False,
 ) -> DataFrame:
     """Exact quantiles by linear interpolation between order statistics (NumPy's default).
 
     Returns one row per key with one column per entry of ``probs`` plus ``n``.
     """
     keys = list(keys)
-    r = ranks if ranks is not None else distinct_ranks(df, keys, value)
+    r = ranks if ranks is not None else distinct_ranks(df, keys, value, null_keys=null_keys)
     sizes = r.groupBy(*keys).agg(F.max("n").alias("n"))
     pos_rows = []
     for name, p in probs.items():
@@ -112,4 +147,4 @@ def exact_quantiles(
         "val", F.col("v_lo") + (F.col("h") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo"))
     )
     wide = per_q.groupBy(*keys).pivot("q", list(probs.keys())).agg(F.first("val"))
-    return sizes.join(wide, keys, "left") if keys else sizes.crossJoin(wide)
+    return null_safe_join(sizes, wide, keys, "left", nulls=null_keys)
