@@ -373,42 +373,10 @@ def correlation_tests(spark: SparkSession, folder: str, pairs: Sequence[tuple[st
     return out.withColumn("strength", association.strength(F.col("r")))
 
 
-def correlation_matrix(df: DataFrame, cols: Sequence[str], missing: str = "listwise", id_names: tuple[str, str] = ("x", "y")) -> DataFrame:
-    """Pearson r for every ordered pair in one aggregate, diagonal 1, NULL for a constant column; top five pairs ranked."""
-    cols = list(cols)
-    src = df.select(*[describe.clean_double(F.col(f"`{c}`")).alias(c) for c in cols])
-    if missing == "listwise":
-        src = src.dropna()
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
-            aggs += [F.count_if(both).alias(f"n|{a}|{b}"), F.covar_samp(xa, xb).alias(f"c|{a}|{b}"),
-                     F.stddev_samp(xa).alias(f"sa|{a}|{b}"), F.stddev_samp(xb).alias(f"sb|{a}|{b}")]
-    row = src.agg(*aggs)
-    items = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = (a, b) if i <= j else (b, a)
-            n = F.col(f"`n|{lo}|{hi}`")
-            sa, sb = F.col(f"`sa|{lo}|{hi}`"), F.col(f"`sb|{lo}|{hi}`")
-            r = F.when((sa > 0) & (sb > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"`c|{lo}|{hi}`") / (sa * sb))))
-            if a == b:
-                r = F.when(sa > 0, F.lit(1.0))
-            items.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.lit(i).alias("i"), F.lit(j).alias("j"), r.alias("r"), n.cast("long").alias("n")))
-    long = row.select(F.explode(F.array(*items)).alias("p")).select("p.*")
-    upper = F.col("i") < F.col("j")
-    w = Window.partitionBy(upper.alias("u")).orderBy(F.abs("r").desc_nulls_last(), "i", "j")
-    long = long.withColumn("__u", upper).withColumn("__rk", F.row_number().over(Window.partitionBy("__u").orderBy(F.abs("r").desc_nulls_last(), "i", "j")))
-    top = F.when(F.col("__u") & F.col("r").isNotNull() & (F.col("__rk") <= 5), F.col("__rk"))
-    del w
-    return long.select(F.col("x").alias(id_names[0]), F.col("y").alias(id_names[1]), "r", "n", top.cast("int").alias("top_rank"))
-
-
 def customer_correlation_matrix(spark: SparkSession, folder: str, missing: str = "listwise") -> DataFrame:
     df = customers(spark, folder)
-    return correlation_matrix(df, numeric_columns(df), missing)
+    c = association.correlation_long(df, numeric_columns(df), listwise=(missing == "listwise"))
+    return c.select("x", "y", "r", "n", "top_rank")
 
 
 def linear_fit(spark: SparkSession, folder: str, x: str = "income", y: str = "total_spend") -> DataFrame:
