@@ -1,8 +1,7 @@
 """Session settings and shared folders.
 
 ``spark.checkpoint.dir`` names the shared folder used for checkpoints and for
-tables the jobs write. It is read from the session; a private folder is only
-created when the setting is absent (local runs and tests).
+tables the jobs write. Only a local session may leave it out.
 """
 
 from __future__ import annotations
@@ -10,7 +9,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -37,19 +36,29 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; set to a fresh private folder only when unset."""
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    current = spark.sparkContext.getCheckpointDir()
+    """The shared folder for checkpoints and written tables.
+
+    On a cluster it must be named by ``spark.checkpoint.dir`` when the session
+    starts, since executors cannot see a folder that is private to one machine.
+    A local session that names none gets a fresh temporary folder.
+    """
+    context = spark.sparkContext
+    conf = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None)
     if conf:
-        if current is None:
-            spark.sparkContext.setCheckpointDir(conf)
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(conf)
         return conf
-    if current:
-        return current
-    path = tempfile.mkdtemp(prefix="tabstat-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext.getCheckpointDir() or path
+    if context.getCheckpointDir() is None:
+        if not context.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share before starting the session")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tabstat-ckpt-"))
+    return context.getCheckpointDir()
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """The rows computed once and stored in the shared checkpoint folder, so later reads survive lost executors."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
