@@ -3,16 +3,18 @@
 Two documents link when the Jaccard similarity of their shingle sets reaches
 a threshold. The join relies on relations between sets at two levels:
 
-- *Index lists are skipped by position.* With all shingles in one global
-  order, two similar sets must share one of the first few positions of each.
-  Only those positions are written to the distributed index, and inside a
-  cluster only the front blocks of the lists are searched for candidates.
+- *The index is skipped by blocks of positions.* Sorted by hash, a set is cut
+  into more blocks than two similar sets have differences, so they have at
+  least one whole block in common. The index holds one entry for a block, not
+  for each shingle in it, and sets that merely share a passage never meet.
 - *Answers are derived from a similar set's answers.* Overlaps of a set with
   its whole cluster are computed once; the next, similar set starts from those
   numbers and visits only the lists of the shingles in which the two differ.
 
-Equal sets are one set with a copy count, so groups of copies never meet each
-other row by row. Shingles and sets are compared by 64-bit hashes.
+Before that, a count of shingles that no other set has drops every set that
+is too much of its own to have a partner. Equal sets are one set with a copy
+count, so groups of copies never meet each other row by row. Shingles and sets
+are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -25,72 +27,103 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabstat.llm.words import shingle_sets
+from tabstat.llm.words import mixed, shingle_sets
 from tabstat.operators.components import connected_components
 from tabstat.session import read_table, settled
 
-BUCKETS = 1 << 22
-COMMON = 1 << 16
+SAMPLE = 4
 
 
 def front(n: int, percent: int) -> int:
-    """Number of leading positions that a set of n shingles must share with any similar set."""
+    """Number of leading positions of a set of n shingles, in any common order, that meet those of every similar set."""
     return n - -(-percent * n // 100) + 1
 
 
-def _signatures(width: int):
-    """Per row its shingle count and set hash; at the end, the shingle buckets that many of the task's sets fill."""
+def size_classes(n: int, percent: int) -> int:
+    """The class of sets of n shingles; similar sets are in the same class or in neighbouring ones."""
+    k, top = 0, 1
+    while top < n:
+        k, top = k + 1, max(top + 1, top * 100 // percent)
+    return k
+
+
+def class_top(k: int, percent: int) -> int:
+    top = 1
+    for _ in range(k):
+        top = max(top + 1, top * 100 // percent)
+    return top
+
+
+def block_entries(s: np.ndarray, percent: int) -> np.ndarray:
+    """Index entries of a sorted set; two similar sets have at least one in common.
+
+    Pairs are looked for in the class of their larger set, so a set is entered
+    in its own class and in the next. Should too many of its blocks be empty to
+    leave a common one for certain, the front shingles are entered as well.
+    """
+    k, out = size_classes(len(s), percent), []
+    spread = mixed(s)
+    for scheme in (k, k + 1):
+        differ = 2 * class_top(scheme, percent) * (100 - percent) // (100 + percent)
+        blocks = differ + differ // 8 + 3
+        block = (s >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
+        first = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
+        out.append(mixed(np.add.reduceat(spread, first) + (block[first] + np.uint64(scheme << 40))))
+        if len(first) <= differ:
+            out.append(mixed(spread[: front(len(s), percent)] + np.uint64(scheme)))
+    return np.concatenate(out)
 
+
+def set_name(s: np.ndarray) -> int:
+    return xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63
+
+
+def _signatures(width: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, total = np.zeros(BUCKETS, np.int32), 0
         for batch in batches:
-            sizes, names = [], []
-            for s in shingle_sets(batch["text"], width):
-                sizes.append(len(s))
-                names.append(xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63 if len(s) else None)
-                np.add.at(seen, (s % np.uint64(BUCKETS)).astype(np.int64), 1)
-                total += len(s)
-            empty = pa.nulls(len(sizes), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row_key"], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), empty, empty], names=_MARKS)
-        often = np.flatnonzero(seen >= 8 + 4 * total // BUCKETS)
-        none = pa.nulls(len(often), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array(often), pa.array(seen[often].astype(np.int64))], names=_MARKS)
+            sets = [(len(s), set_name(s) if len(s) else None) for s in shingle_sets(batch["text"], width)]
+            sizes, names = zip(*sets) if sets else ((), ())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row_key"], pa.array(sizes, pa.int64()), pa.array(names, pa.int64())], names=["doc_id", "row_key", "n_shingles", "set_id"])
 
     return run
 
 
-_MARKS = ["doc_id", "row_key", "n_shingles", "set_id", "bucket", "seen"]
-
-
-def _postings(width: int, percent: int, common: np.ndarray):
-    """The index entries (shingle, set): rare shingles come first in the global order, then by hash."""
-    late = np.zeros(BUCKETS, bool)
-    late[common] = True
+def _sampled(width: int):
+    """The shingles in the lowest part of the hash range, with their sets."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, names, counts = [np.zeros(0, np.uint64)], [], []
+            low, names = [np.zeros(0, np.uint64)], [0]
             for s in shingle_sets(batch["text"], width):
                 if len(s):
-                    often = late[(s % np.uint64(BUCKETS)).astype(np.int64)]
-                    keys.append(np.concatenate([s[~often], s[often]])[: front(len(s), percent)])
-                    names.append(xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63)
-                    counts.append(len(keys[-1]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array(names, np.int64), counts))], names=["shingle", "set_id"])
+                    low.append(s[: np.searchsorted(s, np.uint64(2**64 // SAMPLE))])
+                    names.append(set_name(s))
+            yield _entries(low, names)
 
     return run
 
 
+def _entries(keys: list[np.ndarray], names: list[int]) -> pa.RecordBatch:
+    owners = np.repeat(np.array(names, np.int64), [len(k) for k in keys])
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(owners)], names=["entry", "set_id"])
+
+
 def _full_sets(width: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.tobytes() for s in shingle_sets(batch["text"], width)]
-            yield pa.RecordBatch.from_arrays([batch[c] for c in _MEMBER] + [pa.array(sets, pa.binary())], names=[*_MEMBER, "shingles"])
+            sets = pa.array([s.tobytes() for s in shingle_sets(batch["text"], width)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["set_id"], sets], names=["set_id", "shingles"])
 
     return run
 
 
-_MEMBER = ["set_id", "cluster", "copies", "part", "lo", "hi"]
+def _blocks(percent: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                yield _entries([block_entries(np.frombuffer(s.as_py(), np.uint64), percent) for s in batch["shingles"]], batch["set_id"].to_pylist())
+
+    return run
 
 
 def links_within(sets: list[np.ndarray], copies: np.ndarray, part: np.ndarray, across: bool, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -181,26 +214,26 @@ def jaccard_groups(docs: DataFrame, width: int = 4, percent: int = 85, block: in
 def _grouped(docs: DataFrame, width: int, percent: int, block: int) -> DataFrame:
     """The groups with each row's key and, where it has words, the key of its group."""
     rows = _keyed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")))
-    marks = settled(rows.mapInArrow(_signatures(width), ", ".join(f"{c} long" for c in _MARKS)))
-    signed = marks.where("n_shingles is not null").drop("bucket", "seen")
-    often = marks.where("bucket is not null").groupBy("bucket").agg(F.sum("seen").alias("seen"))
-    common = np.array([r["bucket"] for r in often.orderBy(F.desc("seen"), "bucket").limit(COMMON).collect()], np.int64)
-
-    entries = rows.mapInArrow(_postings(width, percent, common), "shingle long, set_id long")
-    lists = entries.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("top"))
-    lists = settled(lists.where("hub < top").drop("top"))
-    shared = entries.join(lists, "shingle").where("hub < set_id").select("hub", "set_id").distinct()
-    clusters = connected_components(shared, "hub", "set_id").select(F.col("node").alias("set_id"), F.col("component").alias("cluster"))
-
+    signed = settled(rows.mapInArrow(_signatures(width), "doc_id long, row_key long, n_shingles long, set_id long"))
     sets = settled(signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"), F.count("*").alias("copies"), F.first("n_shingles").alias("n")))
-    members = settled(clusters.join(sets, "set_id").select("set_id", "cluster", "row_key", "copies", "n"))
+
+    owners = rows.mapInArrow(_sampled(width), "entry long, set_id long").groupBy("entry").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("top"))
+    alone = owners.where("set_id = top").groupBy("set_id").agg(F.count("*").alias("alone"))
+    may = sets.join(alone, "set_id", "left").where(F.coalesce("alone", F.lit(0)) <= F.col("n") - F.ceil(F.col("n") * percent / 100))
+    full = rows.select("row_key", "text").join(may.select("row_key", "set_id"), "row_key")
+    full = settled(full.select("set_id", "text").mapInArrow(_full_sets(width), "set_id long, shingles binary"))
+
+    entries = settled(full.mapInArrow(_blocks(percent), "entry long, set_id long"))
+    lists = settled(entries.groupBy("entry").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("top")).where("hub < top").drop("top"))
+    shared = entries.join(lists, "entry").where("hub < set_id").select("hub", "set_id").distinct()
+    clusters = connected_components(shared, "hub", "set_id").select(F.col("node").alias("set_id"), F.col("component").alias("cluster"))
+    members = settled(clusters.join(sets, "set_id").select("set_id", "cluster", "copies", "n"))
     parts = members.groupBy("cluster").agg(F.ceil(F.sum("n") / block).alias("parts"))
     members = members.join(parts, "cluster").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     members = members.withColumn("lo", F.least("part", "other")).withColumn("hi", F.greatest("part", "other"))
-    full = rows.select("row_key", "text").join(members, "row_key").select(*_MEMBER, "text")
-    full = full.mapInArrow(_full_sets(width), ", ".join(f"{c} long" for c in _MEMBER) + ", shingles binary")
-    found = settled(full.groupBy("cluster", "lo", "hi").applyInArrow(_compare(percent), "set_id long, other long, links long"))
+    members = members.select("set_id", "cluster", "copies", "part", "lo", "hi").join(full, "set_id")
+    found = settled(members.groupBy("cluster", "lo", "hi").applyInArrow(_compare(percent), "set_id long, other long, links long"))
 
     reach = connected_components(found, "set_id", "other").select(F.col("node").alias("set_id"), "component")
     links = found.groupBy("set_id").agg(F.sum("links").alias("links"))

@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from tabstat.llm.jaccard import jaccard_groups, keep_one_of_each_group
+from tabstat.llm.jaccard import block_entries, jaccard_groups, keep_one_of_each_group
 
 SPACES = " \t\n\x0b\x0c\r"
 
@@ -67,3 +68,18 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     assert jaccard_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 100])
+def test_similar_sets_share_an_index_entry(percent):
+    rng = np.random.default_rng(percent)
+    pairs = 0
+    for _ in range(3000):
+        n = int(rng.integers(1, 60))
+        both = rng.integers(0, 2**64, 2 * n, dtype=np.uint64)
+        cut, more = int(rng.integers(0, n // 4 + 1)), int(rng.integers(0, n // 4 + 1))
+        a, b = np.unique(both[:n]), np.unique(both[cut : n + more])
+        if 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b)):
+            pairs += 1
+            assert len(np.intersect1d(block_entries(a, percent), block_entries(b, percent)))
+    assert pairs > 100
