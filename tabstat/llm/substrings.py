@@ -59,10 +59,11 @@ def refine(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, names
 
 
-def name_strings(buckets: np.ndarray, start: np.ndarray, length: int, salt: np.ndarray) -> np.ndarray:
-    """Names of strings of 256 bytes or more from the buckets at their start, each 256 bytes on, and at their end."""
-    name = mixed(salt.astype(np.uint64) * _U(_PLACE * 4) + _U(length))
-    for k in [*range(0, length - 256, 256), length - 256]:
+def name_strings(buckets: np.ndarray, start: np.ndarray, length: np.ndarray | int, salt: np.ndarray) -> np.ndarray:
+    """Names of strings of 256 to 768 bytes, from the buckets of three positions that cover them."""
+    last = length - 256
+    name = mixed(salt.astype(np.uint64) * _U(1024) + np.asarray(length).astype(np.uint64))
+    for k in (0, np.minimum(256, last), last):
         name = mixed(name * _U(3) + buckets[start + k])
     return name
 
@@ -79,7 +80,7 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def find_pieces(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Row, number, core name, cover name and whether the row has all of the cover, of each piece of each row."""
+    """Row, number, core name and cover name of each piece of each row."""
     width, last = WIDTHS[0], -1
     for at in range(0, len(data) - LENGTH + 1, BLOCK):
         end = min(at + BLOCK, len(data) - LENGTH + 1)
@@ -102,11 +103,9 @@ def find_pieces(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarr
 
 
 def _names(buckets: np.ndarray, core: np.ndarray, offset: np.ndarray, width: int, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Names of what the windows of each piece share and of what they cover; 0 where the row, from first to end, lacks a part of that."""
-    cover = np.zeros(len(core), np.uint64)
-    start = core - width + 1
-    inside = (start >= first) & (start + LENGTH + width - 1 <= end)
-    cover[inside] = name_strings(buckets, start[inside], LENGTH + width - 1, offset[inside])
+    """Names of what the windows of each piece share, and of what they cover within their row, from first to end."""
+    start, stop = np.maximum(core - width + 1, first), np.minimum(core + LENGTH, end)
+    cover = name_strings(buckets, start, stop - start, offset * _PLACE + core - start)
     return name_strings(buckets, core, LENGTH - width + 1, offset), cover
 
 
@@ -114,9 +113,6 @@ _PIECE = "row_key long, piece long, core long, cover long"
 
 
 def _piece_rows(keys: np.ndarray, pieces: np.ndarray, core: np.ndarray, cover: np.ndarray) -> pa.RecordBatch:
-    """A cover that the row lacks gets a name of its own."""
-    own = mixed(mixed(keys.view(np.uint64)) + pieces.astype(np.uint64))
-    cover = np.where(cover == 0, own, cover)
     return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(pieces), pa.array(core.view(np.int64)), pa.array(cover.view(np.int64))], names=["row_key", "piece", "core", "cover"])
 
 
