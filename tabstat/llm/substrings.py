@@ -157,21 +157,31 @@ def _split(width: int, parts: int):
     return run
 
 
-def _compare(pieces: DataFrame, width: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Pieces that share anything; the spans of those that repeat; those to be split.
+def _spans(pieces: DataFrame, width: int) -> DataFrame:
+    """The bytes that pieces cover, as (row_key, start, end)."""
+    start = F.floor(F.col("piece") / _PLACE) - F.col("piece") % _PLACE
+    return pieces.select("row_key", (start - width + 1).alias("start"), (start + LENGTH).alias("end"))
+
+
+def _shared(pieces: DataFrame) -> DataFrame:
+    """The pieces whose core occurs more than once."""
+    cores = settled(pieces.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"))
+    return pieces.join(cores, "core")
+
+
+def _compare(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pieces that share anything, with whether they repeat as a whole; and the pieces to be split.
 
     One of the pieces with the same cover stands for all when others are split.
     """
-    cores = settled(pieces.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"))
-    shared = settled(pieces.join(cores, "core"))
+    shared = settled(_shared(pieces))
     place = F.struct("row_key", "piece")
     covers = settled(shared.groupBy("cover").agg(F.count("*").alias("n"), F.min(place).alias("keeper")).where("n > 1").drop("n"))
-    marked = settled(shared.join(covers, "cover", "left"))
-    undecided = marked.where("keeper is null")
-    keepers = marked.where(place == F.col("keeper")).join(undecided.select("core").distinct(), "core", "left_semi")
-    start = F.floor(F.col("piece") / _PLACE) - F.col("piece") % _PLACE
-    spans = marked.where("keeper is not null").select("row_key", (start - width + 1).alias("start"), (start + LENGTH).alias("end"))
-    return shared, spans, undecided.select("row_key", "piece").union(keepers.select("row_key", "piece")).distinct()
+    marked = shared.join(covers, "cover", "left").select("row_key", "piece", "core", F.when(place == F.col("keeper"), 2).when(F.col("keeper").isNotNull(), 1).otherwise(0).alias("repeats"))
+    marked = settled(marked)
+    undecided = marked.where("repeats = 0")
+    keepers = marked.where("repeats = 2").join(undecided.select("core").distinct(), "core", "left_semi")
+    return marked, undecided.select("row_key", "piece").union(keepers.select("row_key", "piece")).distinct()
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,18 +222,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     are made between bytes, ``kept`` need not be valid UTF-8.
     """
     rows = _keyed(docs).where(F.octet_length("text") >= LENGTH)
-    shared, spans, undecided = _compare(rows.mapInArrow(_pieces, _PIECE), WIDTHS[0])
+    marked, undecided = _compare(rows.mapInArrow(_pieces, _PIECE))
     lists = undecided.groupBy("row_key").agg(F.collect_list("piece").alias("pieces"))
-    touched = shared.select("row_key").distinct().join(lists, "row_key", "left")
+    touched = marked.select("row_key").distinct().join(lists, "row_key", "left")
     texts = settled(rows.select("row_key", "text").join(touched, "row_key").dropDuplicates(["row_key"]))
     extents = settled(texts.where("pieces is not null").mapInArrow(_extents, "row_key long, parent long, start long, bytes binary"))
 
-    pieces = extents.withColumn("piece", F.col("parent"))
-    for wide, width in zip(WIDTHS, WIDTHS[1:]):
-        _, more, undecided = _compare(pieces.mapInArrow(_split(width, wide // width), _PIECE), width)
-        spans = spans.union(more)
-        parent = F.col("piece") - F.col("piece") % WIDTHS[0]
-        pieces = undecided.withColumn("parent", parent).join(extents, ["row_key", "parent"])
+    wide, middle, single = WIDTHS
+    parts, undecided = _compare(extents.withColumn("piece", F.col("parent")).mapInArrow(_split(middle, wide // middle), _PIECE))
+    undecided = undecided.withColumn("parent", F.col("piece") - F.col("piece") % wide).join(extents, ["row_key", "parent"])
+    windows = _shared(undecided.mapInArrow(_split(single, middle), _PIECE).drop("cover"))
+    spans = _spans(marked.where("repeats > 0"), wide).union(_spans(parts.where("repeats > 0"), middle)).union(_spans(windows, single))
     spans = spans.groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     cut = texts.join(spans, "row_key").select("row_key", "text", "spans")
     return cut.mapInArrow(_cut, "row_key long, removed array<struct<start: long, end: long>>, kept binary")
