@@ -83,11 +83,12 @@ def compare_with_next(docs: DataFrame, k: int = K) -> DataFrame:
     order = numbered(rows.select("doc_id", "row_key", F.length("text").cast("long").alias("n_chars")), [F.desc("doc_id"), "row_key"])
     count = order.agg(F.count("*").alias("count"))
     following = order.crossJoin(F.broadcast(count)).select(F.col("row_key").alias("next_key"), ((F.col("row") + F.col("count") - 1) % F.col("count")).alias("row"))
-    pairs = order.withColumn("cut", F.floor(F.col("n_chars") / 3).cast("int")).join(following, "row")
-    texts = rows.select("row_key", "text").dropDuplicates(["row_key"])
-    heads = pairs.join(texts.withColumnRenamed("row_key", "next_key"), "next_key").select(
-        "doc_id", "row_key", "n_chars", "cut", F.left("text", F.col("cut")).alias("head"), fingerprint(F.col("text"), k).alias("next"))
-    both = heads.join(texts, "row_key").withColumn("edited", F.concat(F.left("text", (F.col("n_chars") - F.col("cut")).cast("int")), "head"))
+    own = order.withColumn("cut", F.floor(F.col("n_chars") / 3).cast("int")).withColumnRenamed("row_key", "own_key")
+    pairs = own.join(following, "row")
+    texts = rows.select("row_key", "text").dropDuplicates(["row_key"])  # both joins read the same shuffled texts
+    heads = pairs.join(texts, F.col("next_key") == F.col("row_key")).select(
+        "doc_id", "own_key", "n_chars", "cut", F.left("text", F.col("cut")).alias("head"), fingerprint(F.col("text"), k).alias("next"))
+    both = heads.join(texts, F.col("own_key") == F.col("row_key")).withColumn("edited", F.concat(F.left("text", (F.col("n_chars") - F.col("cut")).cast("int")), "head"))
     prints = both.select("doc_id", "n_chars", "next", F.sha2("edited", 256).alias("edited_sha256"), fingerprint(F.col("text"), k).alias("own"), fingerprint(F.col("edited"), k).alias("other"))
     return prints.select(
         "doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"), as_text(F.col("other")).alias("edited_fingerprint"),

@@ -14,7 +14,9 @@ import os
 import re
 import struct
 import uuid
+from array import array
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,8 @@ from tabstat.session import output_dir, read_table, settled
 IDS_MAGIC, TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 NO_ID = -(2**63)
 LONG = 1 << 20
-KEPT_WORDS = 400_000
+KEPT_WORDS = 800_000
+ENDS = ".,;:!?|%&$*#\n "
 _BEFORE_WORD = re.compile(r"(?= \w)")
 
 
@@ -38,8 +41,9 @@ class WordEncoder:
     """Encodes texts word by word and remembers the ids of each word.
 
     The byte-level pattern always starts a new token at a space before a letter
-    or digit, so the ids of the pieces between such places are those of the
-    whole text. Strings of special tokens are ordinary text.
+    or digit, and after letters that other marks than an apostrophe follow, so
+    the ids of the pieces between such places are those of the whole text.
+    Strings of special tokens are ordinary text.
     """
 
     def __init__(self, path: str):
@@ -53,15 +57,31 @@ class WordEncoder:
             cut = _BEFORE_WORD.search(text, at + LONG) if len(text) - at > LONG else None
             end = cut.start() if cut else len(text)
             words = _BEFORE_WORD.split(text[at:end])
-            new = list({w for w in words if w not in self.known})
+            new = {w for w in words if w not in self.known}
             if len(self.known) + len(new) > KEPT_WORDS:
-                self.known, new = {}, list(set(words))
-            for w, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[w] = np.array(e.ids, "<u4").tobytes()
+                self.known, new = {}, set(words)
+            self._learn(new)
             out += map(self.known.__getitem__, words)
             at = end
         return b"".join(out)
 
+    def _learn(self, words: set[str]) -> None:
+        """Add the ids of new words, with the marks after a word encoded apart."""
+        bare = {w: w.rstrip(ENDS) for w in words}
+        bare = {w: b for w, b in bare.items() if b != w and b.removeprefix(" ").isalpha()}
+        pieces = {b for b in bare.values()} | {w[len(b) :] for w, b in bare.items()} | (words - bare.keys())
+        pieces = [p for p in pieces if p not in self.known]
+        for piece, e in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
+            self.known[piece] = array("I", e.ids).tobytes()
+        for w, b in bare.items():
+            self.known[w] = self.known[b] + self.known[w[len(b) :]]
+
+
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process."""
+    return WordEncoder(path)
+
 
 def _writer(folder: str, tokenizer: str, end_id: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +93,7 @@ def _writer(folder: str, tokenizer: str, end_id: int):
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 if out is None:
                     store.create_dir(root, recursive=True)
-                    out, encoder = store.open_output_stream(path, compression=None), WordEncoder(tokenizer)
+                    out, encoder = store.open_output_stream(path, compression=None), word_encoder(tokenizer)
                 plain = encoder.encode(text.as_py() or "") + struct.pack("<I", end_id)
                 frame = pack.compress(plain)
                 out.write(frame)

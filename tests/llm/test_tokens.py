@@ -27,7 +27,7 @@ def test_words_encode_like_whole_texts(monkeypatch):
     monkeypatch.setattr(tokens, "LONG", 40)
     monkeypatch.setattr(tokens, "KEPT_WORDS", 50)
     rng, encoder = random.Random(5), WordEncoder(PATH)
-    made = ["".join(rng.choice("ab c\n\t.,'|1é_  ") for _ in range(rng.randint(0, 200))) for _ in range(300)]
+    made = ["".join(rng.choice("ab c\n\t.,'|1é_²!  ") for _ in range(rng.randint(0, 200))) for _ in range(300)]
     for text in [t for t in ODD if t] + made:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == _plain(text), repr(text)
 
@@ -51,7 +51,8 @@ def test_single_documents_and_damage(spark, tmp_path):
     path = files.first()["path"]
     data = bytearray(open(path, "rb").read())
     whole = zstandard.ZstdDecompressor().stream_reader(bytes(data), read_across_frames=True).read()
-    assert np.frombuffer(whole, "<u4").tolist()[:5] == [*_plain("text number 0"), 2][:5]
+    first = [*_plain(f"text number {files.first()['first_id']}"), 2]
+    assert np.frombuffer(whole, "<u4").tolist()[: len(first)] == first
     data[10] ^= 255
     open(path, "wb").write(data)
     with pytest.raises((ValueError, zstandard.ZstdError)):
