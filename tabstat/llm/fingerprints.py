@@ -85,7 +85,9 @@ def compare_with_next(docs: DataFrame, k: int = K) -> DataFrame:
     following = order.crossJoin(F.broadcast(count)).select(F.col("row_key").alias("next_key"), ((F.col("row") + F.col("count") - 1) % F.col("count")).alias("row"))
     own = order.withColumn("cut", F.floor(F.col("n_chars") / 3).cast("int")).withColumnRenamed("row_key", "own_key")
     pairs = own.join(following, "row")
-    texts = rows.select("row_key", "text").dropDuplicates(["row_key"])  # both joins read the same shuffled texts
+    # Free of renamed columns, so that Spark sees both joins read the same shuffle.
+    shuffled = docs.select(F.xxhash64(F.col("doc_id").cast("long"), text).alias("row_key"), text.alias("text")).repartition("row_key")
+    texts = shuffled.groupBy("row_key").agg(F.max("text").alias("text"))
     heads = pairs.join(texts, F.col("next_key") == F.col("row_key")).select(
         "doc_id", "own_key", "n_chars", "cut", F.left("text", F.col("cut")).alias("head"), fingerprint(F.col("text"), k).alias("next"))
     both = heads.join(texts, F.col("own_key") == F.col("row_key")).withColumn("edited", F.concat(F.left("text", (F.col("n_chars") - F.col("cut")).cast("int")), "head"))
