@@ -137,14 +137,14 @@ def mann_whitney(df: DataFrame, keys: Sequence[str], g: str = "g", value: str =
     n2 = n - n1
     u1 = F.col("r1") - n1 * (n1 + 1) / 2
     mu = n1 * n2 / 2
-    var = n1 * n2 / 12 * ((n + 1) - F.col("ties") / (n * (n - 1)))
+    var = n1 * n2 / 12 * ((n + 1) - F.try_divide(F.col("ties"), n * (n - 1)))
     s = s.withColumn("u1", u1).withColumn("n2", n2).withColumn("_sd", F.sqrt(var))
     s = s.withColumn("z", F.when(F.col("_sd") > 0, (F.col("u1") - mu) / F.col("_sd")))
     s = s.withColumn("z_cc", F.when(F.col("_sd") > 0, F.greatest(F.abs(F.col("u1") - mu) - 0.5, F.lit(0.0)) / F.col("_sd")))
     return s.select(
         *keys, "n1", "n2", "n", "u1", F.least(F.col("u1"), F.col("n1") * F.col("n2") - F.col("u1")).alias("u_min"), "z",
-        F.least(F.lit(1.0), dist.norm_two_sided(F.col("z"))).alias("p"),
-        F.least(F.lit(1.0), dist.norm_two_sided(F.col("z_cc"))).alias("p_cc"),
+        F.when(F.col("z").isNotNull(), F.least(F.lit(1.0), dist.norm_two_sided(F.col("z")))).alias("p"),
+        F.when(F.col("z_cc").isNotNull(), F.least(F.lit(1.0), dist.norm_two_sided(F.col("z_cc")))).alias("p_cc"),
     )
 
 

@@ -306,7 +306,7 @@ def rate_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 def _z_test_cols(m: DataFrame) -> DataFrame:
     nc, nt = F.col("n_c").cast("double"), F.col("n_t").cast("double")
-    pbar = (F.coalesce(F.col("sum_c"), F.lit(0.0)) + F.coalesce(F.col("sum_t"), F.lit(0.0))) / (nc + nt)
+    pbar = F.try_divide(F.coalesce(F.col("sum_c"), F.lit(0.0)) + F.coalesce(F.col("sum_t"), F.lit(0.0)), nc + nt)
     ok = (F.col("n_c") > 0) & (F.col("n_t") > 0) & (pbar > 0) & (pbar < 1)
     z = (F.col("mean_t") - F.col("mean_c")) / F.sqrt(pbar * (1 - pbar) * (1 / nt + 1 / nc))
     return m.withColumn("_ok", ok).withColumn("z", F.when(ok, z))
@@ -489,7 +489,7 @@ def power_from(m: DataFrame) -> DataFrame:
     t = t.withColumn("effect", e)
     ok = (F.col("effect") >= 1e-9) & (F.col("n_c") >= 2) & (F.col("n_t") >= 2)
     nc, nt = F.col("n_c").cast("double"), F.col("n_t").cast("double")
-    mm = nc * nt / (nc + nt)
+    mm = F.try_divide(nc * nt, F.when(ok, nc + nt))
     z, z80 = dist.Z975, dist.Z80
     t = t.withColumn("_ok", ok).withColumn("_m", mm)
     t = t.withColumn("_a", F.col("effect") * F.sqrt("_m") - z).withColumn("_b", -F.col("effect") * F.sqrt("_m") - z)
@@ -544,7 +544,7 @@ def mann_whitney_from(clean: DataFrame, m: DataFrame) -> DataFrame:
     ok = (F.col("n_c") > 0) & (F.col("n_t") > 0)
     u = F.col("r_t") - nt * (nt + 1) / 2
     mu = nt * nc / 2
-    var = nt * nc / 12 * ((n + 1) - F.coalesce(F.col("ties"), F.lit(0.0)) / (n * (n - 1)))
+    var = nt * nc / 12 * ((n + 1) - F.try_divide(F.coalesce(F.col("ties"), F.lit(0.0)), n * (n - 1)))
     t = t.withColumn("_ok", ok & (var > 0)).withColumn("u_t", F.when(ok, u))
     t = t.withColumn("_sd", F.sqrt(var))
     t = t.withColumn("z", F.when(F.col("_ok"), (F.col("u_t") - mu) / F.col("_sd")))
@@ -554,8 +554,8 @@ def mann_whitney_from(clean: DataFrame, m: DataFrame) -> DataFrame:
         "u_t",
         F.when(ok, F.least(F.col("u_t"), nt * nc - F.col("u_t"))).alias("u_min"),
         "z",
-        F.least(F.lit(1.0), dist.norm_two_sided(F.col("z"))).alias("p"),
-        F.least(F.lit(1.0), dist.norm_two_sided(F.col("_zcc"))).alias("p_cc"),
+        F.when(F.col("z").isNotNull(), F.least(F.lit(1.0), dist.norm_two_sided(F.col("z")))).alias("p"),
+        F.when(F.col("_zcc").isNotNull(), F.least(F.lit(1.0), dist.norm_two_sided(F.col("_zcc")))).alias("p_cc"),
     )
 
 
