@@ -83,10 +83,11 @@ def outlier_rows(long: DataFrame, keys: Sequence[str], value: str = "value", k:
 
 
 def outlier_rate(long: DataFrame, keys: Sequence[str], value: str = "value", k: float = 1.5) -> DataFrame:
+    """Per key the percent of non-null values outside the fences; a key with only nulls has 0."""
     f = fences(long, keys, value, k)
-    j = null_safe_join(long.where(F.col(value).isNotNull()), f, keys, broadcast=True, nulls=False)
+    j = null_safe_join(long, f, keys, "left", broadcast=True, nulls=False)
     out = (F.col(value) < F.col("low_fence")) | (F.col(value) > F.col("high_fence"))
-    agg = j.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.count_if(out).alias("outliers"))
+    agg = j.groupBy(*keys).agg(F.count(value).alias("n"), F.count_if(out).alias("outliers"))
     return agg.select(
         *keys,
         F.col("n").cast("long").alias("n"),
