@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tabstat.functions import dist, special
 from tabstat.functions.parse import event_time_columns, norm_label, weekend_flag
 from tabstat.operators.ranks import distinct_ranks, exact_quantiles
-from tabstat.session import output_dir, read_table
+from tabstat.session import output_dir, read_table, settled
 
 ALPHA = 0.05
 ROPE = 0.005
@@ -694,67 +694,29 @@ def posterior_density(spark: SparkSession, folder: str, points: int = 400) -> Da
 
 # ---------------------------------------------------------------- resampling
 
-def _mix64(x: np.ndarray) -> np.ndarray:
-    """SplitMix64 finaliser: a counter-based hash used as a reproducible random stream."""
-    z = x.astype(np.uint64, copy=True)
-    with np.errstate(over="ignore"):
-        z = (z + np.uint64(0x9E3779B97F4A7C15))
-        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        z = z ^ (z >> np.uint64(31))
-    return z
-
-
-def _uniform(seed: int, ids: np.ndarray, rep: np.ndarray) -> np.ndarray:
-    with np.errstate(over="ignore"):
-        key = _mix64(ids.astype(np.uint64) * np.uint64(0x100000001B3) + np.uint64(seed))
-        z = _mix64(key[:, None] ^ (rep.astype(np.uint64)[None, :] * np.uint64(0xD6E8FEB86659FD93)))
-    return (z >> np.uint64(11)).astype(np.float64) / float(1 << 53)
-
-
-# Cumulative Poisson(1) probabilities for k = 0..19 (weights above 19 have
-# probability below 1e-18).
-_POIS1_CDF = np.cumsum([math.exp(-1.0) / math.factorial(k) for k in range(20)])
-
-
 def bootstrap_partials(clean: DataFrame, reps: int, seed: int) -> DataFrame:
-    """Poisson-bootstrap partial sums per partition, experiment, arm and replicate.
+    """Poisson-bootstrap sums per experiment, arm and replicate.
 
-    Each row gets a Poisson(1) weight per replicate from a hash of (seed, id,
-    replicate), so results do not depend on partitioning. Rows x replicates
-    are never materialised as a table: each partition emits one row per
-    (experiment, arm, replicate).
+    Rows of an arm with the same value share one draw per replicate: the sum of
+    their Poisson(1) weights is Poisson with their number as its mean. Draws
+    follow from the seed and the value, so results do not depend on partitioning
+    or on retried tasks. Each partition emits one row per experiment, arm and
+    replicate.
     """
-    reps_arr = np.arange(reps, dtype=np.int64)
 
     def run(batches):
-        acc: dict = {}
+        sums: dict = {}
         for pdf in batches:
-            if pdf.empty:
-                continue
-            for (exp, arm), g in pdf.groupby(["experiment", "is_treatment"], sort=False):
-                ids = g["exposure_id"].to_numpy(dtype=np.int64)
-                y = g["y"].to_numpy(dtype=np.float64)
-                for start in range(0, len(ids), 2048):
-                    u = _uniform(seed, ids[start:start + 2048], reps_arr)
-                    w = np.searchsorted(_POIS1_CDF, u, side="right").astype(np.float64)
-                    sw = w.sum(axis=0)
-                    swy = (w * y[start:start + 2048, None]).sum(axis=0)
-                    k = (exp, bool(arm))
-                    if k in acc:
-                        acc[k][0] += sw
-                        acc[k][1] += swy
-                    else:
-                        acc[k] = [sw, swy]
-        rows = []
-        for (exp, arm), (sw, swy) in acc.items():
-            rows.append(pd.DataFrame({"experiment": exp, "is_treatment": arm, "rep": reps_arr, "sw": sw, "swy": swy}))
-        if rows:
-            yield pd.concat(rows, ignore_index=True)
-
+            for exp, arm, y, n, key in pdf.itertuples(index=False):
+                weights = np.random.default_rng([seed, key]).poisson(n, reps)
+                sums.setdefault((exp, arm), np.zeros((2, reps)))[:] += weights, weights * y
+        for (exp, arm), (sw, swy) in sums.items():
+            yield pd.DataFrame({"experiment": exp, "is_treatment": arm, "rep": np.arange(reps), "sw": sw, "swy": swy})
+
+    group = ["experiment", "is_treatment", "y"]
+    values = clean.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).withColumn("key", F.shiftrightunsigned(F.xxhash64(*group), 1))
     schema = "experiment string, is_treatment boolean, rep long, sw double, swy double"
-    parts = clean.select("experiment", "is_treatment", "exposure_id", "y").mapInPandas(run, schema)
-    return parts.groupBy("experiment", "is_treatment", "rep").agg(F.sum("sw").alias("sw"), F.sum("swy").alias("swy"))
+    return values.mapInPandas(run, schema).groupBy("experiment", "is_treatment", "rep").agg(F.sum("sw").alias("sw"), F.sum("swy").alias("swy"))
 
 
 def bootstrap_diff_from(clean: DataFrame, reps: int = 1000, seed: int = 42) -> DataFrame:
@@ -794,41 +756,57 @@ def bootstrap_diff(spark: SparkSession, folder: str, reps: int = 1000, seed: int
     return bootstrap_diff_from(clean_rows(exposures, specs), reps, seed)
 
 
-# Rows per permutation block; blocks are drawn from a hash of the row id, so
-# they are independent of labels and outcomes.
-PERMUTATION_BLOCK_ROWS = 50_000
+def _dealt(rng: np.random.Generator, sizes: np.ndarray, wanted: np.ndarray):
+    """For each group of equal rows, how many of it every replicate puts into a random sample of ``wanted`` rows.
 
-
-def permutation_test_from(clean: DataFrame, m: DataFrame, reps: int = 1000, seed: int = 42) -> DataFrame:
+    The counts are hypergeometric, given those of the groups before. NumPy draws
+    them from up to a billion rows; beyond, the normal law with the same mean and
+    variance differs by less than the rounding of a count.
+    """
+    left, wanted = int(sizes.sum()), wanted.copy()
+    for size in sizes.tolist():
+        rest = left - size
+        if left < 10**9:
+            taken = rng.hypergeometric(size, rest, wanted)
+        else:
+            mean = wanted * (size / left)
+            sd = np.sqrt(mean * (rest / left) * (left - wanted) / (left - 1))
+            taken = np.clip(np.rint(rng.normal(mean, sd)), np.maximum(0, wanted - rest), np.minimum(size, wanted)).astype(np.int64)
+        yield taken
+        left, wanted = rest, wanted - taken
+
+
+def permutation_test_from(clean: DataFrame, m: DataFrame, reps: int = 1000, seed: int = 42, block_values: int = 20_000) -> DataFrame:
     """Label-shuffle test keeping arm sizes.
 
-    Labels are shuffled within blocks of rows chosen by a hash of (seed, id),
-    independent of the labels. Each block is shuffled in one task and emits
-    one treatment sum per replicate; the sums over blocks give each
-    replicate's difference. A shuffle within blocks keeps every arm size, so
-    it is a valid permutation test, and large blocks make it match a full
-    shuffle closely.
+    A shuffle matters only through how many rows of each distinct value get the
+    treatment label. Values are dealt into blocks; each replicate first draws the
+    treated rows of every block, then, in one task per block, those of every value
+    in it. Together that is a shuffle of all rows, whatever the number of blocks.
     """
-    sizes = m.select("experiment", (F.col("n_c") + F.col("n_t")).alias("_n"))
-    nblocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / PERMUTATION_BLOCK_ROWS)).cast("long")
-    rows = clean.select("experiment", "exposure_id", "is_treatment", "y").join(F.broadcast(sizes), "experiment")
-    rows = rows.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), F.col("exposure_id")), nblocks))
-
-    def shuffle_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        exp = pdf["experiment"].iloc[0]
-        blk = int(pdf["block"].iloc[0])
-        order = np.argsort(pdf["exposure_id"].to_numpy(), kind="stable")
-        y = pdf["y"].to_numpy(dtype=np.float64)[order]
-        lab = pdf["is_treatment"].to_numpy(dtype=bool)[order]
-        rng = np.random.default_rng([seed, blk, zlib.crc32(str(exp).encode())])
-        nt = int(lab.sum())
-        sums = np.empty(reps)
-        for r in range(reps):
-            idx = rng.permutation(len(y))[:nt]
-            sums[r] = y[idx].sum()
+    values = settled(clean.groupBy("experiment", "y").agg(F.count(F.lit(1)).alias("n"), F.count_if("is_treatment").alias("treated")))
+    blocks = values.groupBy("experiment").agg(F.ceil(F.count(F.lit(1)) / block_values).alias("blocks"))
+    values = values.join(blocks, "experiment").withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "y"), "blocks"))
+    totals = values.groupBy("experiment", "block").agg(F.sum("n").alias("n"), F.sum("treated").alias("treated"))
+
+    def deal_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("block")
+        rng = np.random.default_rng([seed, zlib.crc32(pdf["experiment"].iloc[0].encode())])
+        drawn = _dealt(rng, pdf["n"].to_numpy(), np.full(reps, pdf["treated"].sum()))
+        return pd.DataFrame({"experiment": pdf["experiment"], "block": pdf["block"], "drawn": list(drawn)})
+
+    def deal_values(drawn: pd.DataFrame, pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("y")
+        exp, block = pdf["experiment"].iloc[0], pdf["block"].iloc[0]
+        rng = np.random.default_rng([seed, block + 1, zlib.crc32(exp.encode())])
+        sums = np.zeros(reps)
+        for y, taken in zip(pdf["y"].tolist(), _dealt(rng, pdf["n"].to_numpy(), np.asarray(drawn["drawn"].iloc[0]))):
+            sums += y * taken
         return pd.DataFrame({"experiment": exp, "rep": np.arange(reps), "sum_t": sums})
 
-    per_block = rows.groupBy("experiment", "block").applyInPandas(shuffle_block, "experiment string, rep long, sum_t double")
+    drawn = totals.groupBy("experiment").applyInPandas(deal_blocks, "experiment string, block long, drawn array<long>")
+    per_block = drawn.groupBy("experiment", "block").cogroup(values.groupBy("experiment", "block")).applyInPandas(
+        deal_values, "experiment string, rep long, sum_t double")
     per_rep = per_block.groupBy("experiment", "rep").agg(F.sum("sum_t").alias("sum_t"))
     tot = m.select(
         "experiment",
@@ -837,7 +815,7 @@ def permutation_test_from(clean: DataFrame, m: DataFrame, reps: int = 1000, seed
         (F.coalesce("sum_c", F.lit(0.0)) + F.coalesce("sum_t", F.lit(0.0))).alias("tot"),
         (F.col("mean_t") - F.col("mean_c")).alias("observed"),
     ).where((F.col("nc") > 0) & (F.col("nt") > 0))
-    j = per_rep.join(F.broadcast(tot), "experiment")
+    j = per_rep.join(tot, "experiment")
     diff = F.col("sum_t") / F.col("nt") - (F.col("tot") - F.col("sum_t")) / F.col("nc")
     eps = 1e-12
     j = j.withColumn("d", diff)
