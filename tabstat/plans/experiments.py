@@ -179,7 +179,7 @@ def experiment_clean(spark: SparkSession, folder: str, out: str | None = None) -
     """
     exposures, specs = load(spark, folder)
     tagged = tag_exposures(exposures, specs)
-    users = first_per_user(tagged)
+    users = settled(first_per_user(tagged))
     base = out or output_dir(spark, "experiment_clean")
     clean = clean_rows_from_users(users)
     (
@@ -191,19 +191,14 @@ def experiment_clean(spark: SparkSession, folder: str, out: str | None = None) -
     )
     # Quarantine: every removed row with its reason. Duplicates are rows other
     # than the user's first; exact copies of the first row beyond one count too.
+    # They are found by row and not by user alone, so a very active user is spread.
+    row = ["experiment", "user_id", "exposure_id", "received_at"]
     firsts = users.where(F.col("first").isNotNull()).select(
-        "experiment",
-        "user_id",
-        F.col("first.received_at").alias("_f_recv"),
-        F.col("first.exposure_id").alias("_f_id"),
-    )
+        "experiment", "user_id", "first.exposure_id", "first.received_at", F.lit(True).alias("_first"))
     kept = F.col("valid") & ~F.col("mismatched")
-    q = tagged.join(firsts, ["experiment", "user_id"], "left")
-    copy_no = F.row_number().over(
-        Window.partitionBy("experiment", "user_id", "exposure_id", "received_at").orderBy("exposure_id")
-    )
-    q = q.withColumn("_copy", copy_no)
-    is_first = (F.col("received_at") == F.col("_f_recv")) & (F.col("exposure_id") == F.col("_f_id")) & (F.col("_copy") == 1)
+    q = tagged.join(firsts, row, "left")
+    q = q.withColumn("_copy", F.row_number().over(Window.partitionBy(*row).orderBy((~kept).cast("int"), "y")))
+    is_first = F.col("_first").isNotNull() & (F.col("_copy") == 1)
     reason = (
         F.when(~F.col("valid"), "invalid_label")
         .when(F.col("mismatched"), "mismatched")
