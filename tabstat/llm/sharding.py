@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from tabstat.llm.order import numbered
 from tabstat.session import read_table, settled
 
 CELLS = 4096
+#: Cells a shard of mean size is seen in when shards are evened out.
+GRAIN = 64
 
 
 def _reach(at: int, capacity: int, known: list[int], gaps: set[int], hopeful: bool) -> int:
@@ -34,16 +37,51 @@ def _smallest(low: int, high: int, fits) -> int:
     return low
 
 
+def _mean_beside_large(groups: DataFrame, shards: int, total: int) -> float:
+    """The mean size of the shards that are left when each group larger than this mean has one to itself."""
+    mean = total / shards
+    for taken, (size,) in enumerate(groups.select("size").orderBy(F.desc("size")).limit(shards - 1).collect(), 1):
+        if size <= mean:
+            break
+        total -= size
+        mean = total / (shards - taken)
+    return mean
+
+
+def _even(capacity: int, shards: int, known: list[int], mean: float) -> list[int]:
+    """Ends of shards within capacity, each near the mean of what is left, and none empty while boundaries last.
+
+    A stretch between known boundaries counts with ``mean`` at most, so that a
+    large group takes up one shard and not the room of several.
+    """
+    weight = list(accumulate((min(b - a, mean) for a, b in pairwise(known)), initial=0))
+    used = min(shards, len(known) - 1)
+    least = [len(known) - 1]
+    while len(least) < used:
+        least.append(min(least[-1] - 1, bisect_left(known, known[least[-1]] - capacity)))
+    at, ends = 0, []
+    for left in range(used, 0, -1):
+        aim = weight[at] + (weight[-1] - weight[at]) / left
+        near = bisect_left(weight, aim, at + 1, len(known) - 1)
+        near -= aim - weight[near - 1] < weight[near] - aim
+        most = min(len(known) - left, bisect_right(known, known[at] + capacity) - 1)
+        at = min(max(near, at + 1, least[left - 1]), most)
+        ends.append(known[at])
+    return ends + [known[-1]] * (shards - used)
+
+
 def minimax_ends(groups: DataFrame, shards: int) -> list[int]:
-    """Ends of the contiguous shards whose largest is as small as can be.
+    """Ends of the contiguous shards whose largest is as small as can be, and the others near equal.
 
     ``groups`` has the ``start`` of each group in the running total of sizes,
     and its ``size``. The smallest feasible capacity is found by binary search,
     each candidate checked by filling shard after shard. The check needs the
     last group boundary below each limit. Boundaries are summarised in at most
     ``CELLS`` cells at a time: where these leave the answer open, only the
-    stretches in question are read again in finer cells. So the result is exact
-    and what reaches the driver does not grow with the number of groups.
+    stretches in question are read again in finer cells. So the capacity is exact
+    and what reaches the driver does not grow with the number of groups. Within
+    this capacity the ends are then set near equal distances, at boundaries
+    known to a small part of a shard.
     """
     total, largest = groups.agg(F.sum("size"), F.max("size")).first()
     if total is None:
@@ -64,7 +102,7 @@ def minimax_ends(groups: DataFrame, shards: int) -> list[int]:
         high = _smallest(low, high, lambda c: _fill(c, shards, order, gaps, False)[-1] == total)
         low = _smallest(low, high, lambda c: _fill(c, shards, order, gaps, True)[-1] == total)
         if low == high:
-            return _fill(high, shards, order, gaps, False)
+            break
         near = zip(_fill(low, shards, order, gaps, False), _fill(high, shards, order, gaps, True))
         stretches = []
         for a, b in sorted((order[bisect_right(order, a) - 1], order[min(len(order) - 1, bisect_right(order, b))]) for a, b in near):
@@ -72,6 +110,9 @@ def minimax_ends(groups: DataFrame, shards: int) -> list[int]:
                 stretches[-1] = (stretches[-1][0], max(b, stretches[-1][1]))
             else:
                 stretches.append((a, b))
+    mean = _mean_beside_large(groups, shards, total)
+    cells = groups.groupBy(F.floor(F.col("start") / max(1, int(mean / GRAIN)))).agg(F.min("start"), F.max("start"))
+    return _even(high, shards, sorted(known.union(*(c[1:] for c in cells.collect()))), mean)
 
 
 def shard_documents(docs: DataFrame, shards: int = 40, overhead: int = 16) -> DataFrame:
@@ -79,8 +120,9 @@ def shard_documents(docs: DataFrame, shards: int = 40, overhead: int = 16) -> Da
 
     Documents with equal texts form a group and stay together. Groups are put
     in the order of their texts' digests and cut into ``shards`` contiguous
-    runs, the largest of which is as small as any such cut allows; a group
-    larger than the mean thus has a shard nearly to itself. A document counts
+    runs, the largest of which is as small as any such cut allows. The others
+    are near equal: a group larger than the mean takes one shard, shared at most
+    with small neighbours, and the rest is spread over all other shards. A document counts
     with the UTF-8 bytes of its text plus ``overhead`` for its record. A null
     text counts as empty. ``slot`` numbers a shard's documents from 0 without
     gaps. With fewer groups than shards, some shards stay empty. ``docs`` needs

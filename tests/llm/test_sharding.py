@@ -36,6 +36,28 @@ def test_largest_shard_is_as_small_as_possible(spark, monkeypatch, cells, shards
     assert max(b - a for a, b in zip([0, *ends], ends)) == _best(sizes, shards)
 
 
+@pytest.mark.parametrize("large", [[], [1 / 20], [1 / 3], [0.999], [0.3, 0.3, 0.05]])
+def test_large_groups_leave_the_other_shards_near_equal(spark, large):
+    rng = random.Random(8)
+    sizes = [rng.randint(20, 400) for _ in range(5000)]
+    small = sum(sizes)
+    for share in large:
+        sizes.insert(rng.randrange(len(sizes)), int(small * share / (1 - sum(large))))
+    starts = [0, *accumulate(sizes)]
+    ends = minimax_ends(spark.createDataFrame(list(zip(starts, sizes)), "start long, size long"), 40)
+    assert set(ends) <= set(starts) and ends[-1] == sum(sizes)
+    filled = sorted(b - a for a, b in zip([0, *ends], ends))
+    assert filled[-1] == _best(sizes, 40)
+    mean = small / (40 - len(large))
+    assert filled[0] > 0 and sum(0.8 * mean < f < 1.2 * mean for f in filled) >= 40 - 3 * len(large)
+
+
+def test_no_shard_stays_empty_while_there_are_groups(spark):
+    for sizes in ([1, 1, 1, 1000, 1], [7] * 5, [1000, 1, 1000, 1, 1000, 1], [3, 1, 1, 90, 90, 1, 1]):
+        ends = minimax_ends(spark.createDataFrame(list(zip([0, *accumulate(sizes)], sizes)), "start long, size long"), 5)
+        assert len({0, *ends}) == 6
+
+
 def test_groups_stay_together_and_slots_have_no_gaps(spark):
     rng = random.Random(4)
     rows = [(i, rng.choice(["same", None, "", "é" * 40, f"text {i}" * rng.randint(1, 30)]), 1) for i in range(400)]
