@@ -6,7 +6,7 @@ keyword parameters with the defaults documented on each function.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -163,15 +163,16 @@ def income_histogram(spark: SparkSession, folder: str, col: str = "income") -> D
     return describe.histogram(long, ["column_name"]).select("bin", "lo", "hi", "count")
 
 
-KDE_BINS = 16384
+KDE_NODES = 50  # to a bandwidth
 
 
 def kde(long: DataFrame, value: str = "value", grid: int = 512) -> DataFrame:
     """Gaussian KDE on ``grid`` points from min - 3h to max + 3h.
 
-    Values are linearly binned onto a fine grid of 16,384 nodes in one
-    aggregate (two weights per value), and the density at each output point is
-    summed from the bounded binned table, not from the rows.
+    Values are linearly binned onto nodes a fiftieth of the bandwidth apart in
+    one aggregate (two weights per value), so huge values do not coarsen them.
+    Only occupied nodes are kept. Each partition of them adds up its share of
+    the density at all output points, and Spark sums these shares.
     """
     v = long.where(F.col(value).isNotNull())
     q = exact_quantiles(v, [], value, {"q1": 0.25, "q3": 0.75})
@@ -181,7 +182,7 @@ def kde(long: DataFrame, value: str = "value", grid: int = 512) -> DataFrame:
     spread = F.when(iqr > 0, F.least(F.col("sd"), iqr)).otherwise(F.col("sd"))
     st = st.withColumn("h", 0.9 * spread * F.pow(F.col("n").cast("double"), -0.2)).where((F.col("h") > 0) & (F.col("hi") > F.col("lo")))
     st = st.withColumn("a", F.col("lo") - 3 * F.col("h")).withColumn("b", F.col("hi") + 3 * F.col("h"))
-    st = st.withColumn("delta", (F.col("b") - F.col("a")) / (KDE_BINS - 1))
+    st = st.withColumn("delta", F.col("h") / KDE_NODES)
     j = v.crossJoin(F.broadcast(st.select("a", "delta")))
     pos = (F.col(value) - F.col("a")) / F.col("delta")
     j = j.withColumn("__j", F.floor(pos).cast("long")).withColumn("__f", pos - F.floor(pos))
@@ -189,22 +190,25 @@ def kde(long: DataFrame, value: str = "value", grid: int = 512) -> DataFrame:
         F.struct(F.col("__j").alias("node"), (1 - F.col("__f")).alias("w")),
         F.struct((F.col("__j") + 1).alias("node"), F.col("__f").alias("w")),
     )).alias("p")).select("p.node", "p.w")
-    binned = pieces.groupBy("node").agg(F.sum("w").alias("w"))
-    binned = binned.crossJoin(F.broadcast(st.select("n", "h", "a", "b", "delta"))).withColumn("__k", F.lit(0))
-
-    def density(pdf: pd.DataFrame) -> pd.DataFrame:
-        n, h, a, b, d = (float(pdf[c].iloc[0]) for c in ("n", "h", "a", "b", "delta"))
-        nodes = a + pdf["node"].to_numpy(float) * d
-        w = pdf["w"].to_numpy(float)
-        xs = np.linspace(a, b, grid)
-        dens = np.empty(grid)
-        for s in range(0, grid, 64):
-            z = (xs[s:s + 64, None] - nodes[None, :]) / h
-            dens[s:s + 64] = (np.exp(-0.5 * z * z) * w[None, :]).sum(axis=1)
-        dens /= n * h * np.sqrt(2 * np.pi)
-        return pd.DataFrame({"point": np.arange(grid, dtype=np.int32), "x": xs, "density": dens})
-
-    return binned.groupBy("__k").applyInPandas(density, "point int, x double, density double")
+    binned = pieces.groupBy("node").agg(F.sum("w").alias("w")).where("w > 0")
+    binned = binned.crossJoin(F.broadcast(st.select("n", "h", "a", "b", "delta")))
+
+    def density(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        dens = np.zeros(grid)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            n, h, a, b, d = (float(pdf[c].iloc[0]) for c in ("n", "h", "a", "b", "delta"))
+            xs = np.linspace(a, b, grid)
+            nodes, w = a + pdf["node"].to_numpy(float) * d, pdf["w"].to_numpy(float) / (n * h * np.sqrt(2 * np.pi))
+            for s in range(0, len(nodes), 1024):
+                z = (xs[:, None] - nodes[None, s:s + 1024]) / h
+                dens += np.exp(-0.5 * z * z) @ w[s:s + 1024]
+        if dens.any():
+            yield pd.DataFrame({"point": np.arange(grid, dtype=np.int32), "x": xs, "density": dens})
+
+    shares = binned.mapInPandas(density, "point int, x double, density double")
+    return shares.groupBy("point", "x").agg(F.sum("density").alias("density"))
 
 
 def income_kde(spark: SparkSession, folder: str, col: str = "income") -> DataFrame:
