@@ -1,10 +1,12 @@
 """Credentials in documents, with false positives removed by a random forest.
 
-Candidates are long unbroken strings of letters and digits. Most of them are
-checksums, identifiers or paths. A random forest, trained from findings that
+Candidates are long unbroken strings of letters and digits, and whatever is
+assigned to names such as password or token. Most of them are checksums,
+identifiers, paths or plain words. A random forest, trained from findings that
 people have labelled, tells these from real credentials by the candidate's
 length, the changes between kinds of character along it, how much of it
-consists of dictionary words, the path it was found in and the words next to it.
+consists of dictionary words, the path it was found in, the words next to it and
+whether it is assigned to such a name.
 """
 
 from __future__ import annotations
@@ -25,17 +27,42 @@ from tabstat.session import settled
 TRAIN_ROWS = 20_000
 NEAR = 60
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_NAME = r"(?:passw|passphrase|passcode|pass(?![a-z])|pwd|secret|token|key|credential)\w{0,30}[\"'`\])]{0,3}[ \t]{0,9}(?::[ \t]{0,9}\w{1,30}[ \t]{0,9}=|[:=]{1,2}>?)[ \t]{0,9}"
+_NAMED = re.compile(_NAME, re.I)
+_ASSIGNED = re.compile(_NAME + "[\"'`]{0,3}$", re.I)
+_QUOTED = re.compile(r"""(["'`])((?:(?!\1)[^\\]|\\.)+)\1""", re.S)
+_UNQUOTED = re.compile(r"""["'`]*(\S+)""")
+_JOINT = re.compile(r"[&;,?][\w-]*$")
 _WORD = re.compile(r"[^\W\d_]{3,}")
 _PATH = re.compile(r"test|example|sample|mock|fixture|doc|lock|vendor", re.I)
 
 
+def _values(text: str) -> Iterator[tuple[int, str]]:
+    """What is assigned to telling names: quoted values whole, others up to the next space or telling name, without closing marks."""
+    names = list(_NAMED.finditer(text))
+    for m, following in zip(names, [*(n.start() for n in names[1:]), len(text)]):
+        value = _QUOTED.match(text, m.end())
+        if value:
+            yield value.start(2), value.group(2)
+        elif value := _UNQUOTED.match(text, m.end(), following):
+            found = _JOINT.sub("", value.group(1)) if value.end() == following < len(text) else value.group(1)
+            if found := found.rstrip(",;)]}\"'`"):
+                yield value.start(1), found
+
+
 def candidates(text: str | None) -> Iterator[tuple[int, str, str, str]]:
-    """Start, string, and the text before and after each candidate: 16 or more characters with a letter and a digit."""
+    """Start, string, and the text before and after each candidate.
+
+    These are unbroken strings of 16 or more characters with a letter and a
+    digit, and values of any length and characters assigned to telling names. A
+    long string within a longer value is a candidate of its own.
+    """
     text = text or ""
-    for m in _CANDIDATE.finditer(text):
-        found = m.group()
-        if any(c.isdigit() for c in found) and any(c.isalpha() for c in found):
-            yield m.start(), found, text[max(0, m.start() - NEAR) : m.start()], text[m.end() : m.end() + NEAR]
+    long = ((m.start(), m.group()) for m in _CANDIDATE.finditer(text))
+    strings = {(at, found) for at, found in long if any(c.isdigit() for c in found) and any(c.isalpha() for c in found)}
+    for at, found in sorted(strings.union(_values(text))):
+        end = at + len(found)
+        yield at, found, text[max(0, at - NEAR) : at], text[end : end + NEAR]
 
 
 def _kind(c: str) -> int:
@@ -60,7 +87,7 @@ class Describer:
         covered = sum(len(w) for w in _WORD.findall(found) if w.lower() in self.words)
         hints = [self.hints.get(w.lower(), 0.0) for w in _WORD.findall(f"{before} {after}")]
         shares = [kinds.count(k) / len(found) for k in range(4)]
-        return [float(len(found)), changes / len(found), len(set(found)) / len(found), covered / len(found), float(bool(_PATH.search(path or ""))), max(hints, default=0.0), min(hints, default=0.0), *shares]
+        return [float(len(found)), changes / len(found), len(set(found)) / len(found), covered / len(found), float(bool(_PATH.search(path or ""))), float(bool(_ASSIGNED.search(before or ""))), max(hints, default=0.0), min(hints, default=0.0), *shares]
 
 
 def train_filter(findings: DataFrame, train_rows: int = TRAIN_ROWS, seed: int = 1) -> tuple[Describer, RandomForestClassificationModel]:
