@@ -20,61 +20,113 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tabstat.session import output_dir, read_table, settled
 
 IDS_MAGIC, TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 NO_ID = -(2**63)
 LONG = 1 << 20
+SLICE = 1 << 23
 KEPT_WORDS = 800_000
-ENDS = ".,;:!?|%&$*#\n "
+JOINED_WORDS = 200
+MARKS = ".,;:!?|%&$*#\n "
+BREAK, GAP = "\x01", "\x00"
 _BEFORE_WORD = re.compile(r"(?= \w)")
+WORD_START = r"([ \n][^\s\x0b\x1c-\x1f\x{85}\p{Z}])"
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of each word.
+    """Encodes columns of texts by their different words and remembers the ids of each word.
 
-    The byte-level pattern always starts a new token at a space before a letter
-    or digit, and after letters that other marks than an apostrophe follow, so
+    The byte-level pattern always starts a new token at a space or line break
+    before another character, and after letters that one of MARKS follows, so
     the ids of the pieces between such places are those of the whole text.
-    Strings of special tokens are ordinary text.
+    Bare words go to the library many at a time, kept apart by a byte that no
+    merge of the vocabulary contains. Strings of special tokens are ordinary text.
     """
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.texts, self.words = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.texts.encode_special_tokens = self.words.encode_special_tokens = True
+        self.words.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        (self.gap,) = self.texts.encode(GAP, add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        out, at = [], 0
-        while at < len(text):
-            cut = _BEFORE_WORD.search(text, at + LONG) if len(text) - at > LONG else None
-            end = cut.start() if cut else len(text)
-            words = _BEFORE_WORD.split(text[at:end])
-            new = {w for w in words if w not in self.known}
-            if len(self.known) + len(new) > KEPT_WORDS:
-                self.known, new = {}, set(words)
-            self._learn(new)
-            out += map(self.known.__getitem__, words)
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text as 32-bit integers; a null has none."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+        at = 0
+        while at < len(texts):
+            end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SLICE, "right")))
+            if end == at + 1:
+                parts = pa.array(_parts(texts[at].as_py()), pa.large_string())
+                yield b"".join(ids for i in range(len(parts)) for ids in self._encode(parts[i : i + 1]))
+            else:
+                yield from self._encode(texts[at:end])
             at = end
-        return b"".join(out)
 
-    def _learn(self, words: set[str]) -> None:
-        """Add the ids of new words, with the marks after a word encoded apart."""
-        bare = {w: w.rstrip(ENDS) for w in words}
-        bare = {w: b for w, b in bare.items() if b != w and b.removeprefix(" ").isalpha()}
-        pieces = {b for b in bare.values()} | {w[len(b) :] for w, b in bare.items()} | (words - bare.keys())
-        pieces = [p for p in pieces if p not in self.known]
-        for piece, e in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
-            self.known[piece] = array("I", e.ids).tobytes()
-        for w, b in bare.items():
-            self.known[w] = self.known[b] + self.known[w[len(b) :]]
+    def _encode(self, texts: pa.Array) -> Iterator[bytes]:
+        odd = pc.match_substring(texts, BREAK)
+        marked = pc.replace_substring_regex(pc.if_else(odd, "", texts), WORD_START, BREAK + r"\1")
+        pieces = pc.split_pattern(marked, BREAK)
+        coded = pieces.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > KEPT_WORDS:
+            self.known, new = {}, words
+        self._learn(new)
+        found = [self.known[w] for w in words]
+        ids, size = np.frombuffer(b"".join(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)) // 4
+        which = coded.indices.to_numpy()
+        n = size[which]
+        ends = np.append(0, np.cumsum(n))
+        data = ids[np.repeat((np.cumsum(size) - size)[which] - ends[:-1], n) + np.arange(ends[-1])].tobytes()
+        bounds = (4 * ends[pieces.offsets.to_numpy()]).tolist()
+        for text, is_odd, lo, hi in zip(texts, odd.to_pylist(), bounds, bounds[1:]):
+            yield array("I", self.texts.encode(text.as_py(), add_special_tokens=False).ids).tobytes() if is_odd else data[lo:hi]
+
+    def _learn(self, words: list[str]) -> None:
+        """Add the ids of new words; a line break before a word and marks after it are encoded apart."""
+        cut, other = {}, []
+        for w in words:
+            bare = w.rstrip(MARKS)
+            end, bare = len(bare), bare.removeprefix("\n")
+            if bare.removeprefix(" ").isalpha():
+                cut[w] = w[: end - len(bare)], bare, w[end:]
+            else:
+                other.append(w)
+        other += {x for before, _, after in cut.values() for x in (before, after) if x not in self.known}
+        for w, e in zip(other, self.texts.encode_batch_fast(other, add_special_tokens=False)):
+            self.known[w] = array("I", e.ids).tobytes()
+        bare = [w for w in {w for _, w, _ in cut.values()} if w not in self.known]
+        for i in range(0, len(bare), JOINED_WORDS):
+            part = bare[i : i + JOINED_WORDS]
+            ids = np.array(self.words.encode(GAP.join(part), add_special_tokens=False).ids, np.uint32)
+            data, at = ids.tobytes(), 0
+            for w, end in zip(part, [*(4 * np.flatnonzero(ids == self.gap)).tolist(), len(data)], strict=True):
+                self.known[w] = data[at:end]
+                at = end + 4
+        for w, (before, word, after) in cut.items():
+            self.known[w] = self.known[before] + self.known[word] + self.known[after]
+
+
+def _parts(text: str) -> list[str]:
+    """A text in parts of about LONG characters, cut before words."""
+    parts, at = [], 0
+    while at < len(text):
+        cut = _BEFORE_WORD.search(text, at + LONG) if len(text) - at > LONG else None
+        end = cut.start() if cut else len(text)
+        parts.append(text[at:end])
+        at = end
+    return parts
 
 
 @cache
@@ -90,11 +142,11 @@ def _writer(folder: str, tokenizer: str, end_id: int):
         path, out, encoder = f"{root}/{uuid.uuid4().hex}.zst", None, None
         pack, ids, table = zstandard.ZstdCompressor(level=1), [], []
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                if out is None:
-                    store.create_dir(root, recursive=True)
-                    out, encoder = store.open_output_stream(path, compression=None), word_encoder(tokenizer)
-                plain = encoder.encode(text.as_py() or "") + struct.pack("<I", end_id)
+            if out is None and len(batch):
+                store.create_dir(root, recursive=True)
+                out, encoder = store.open_output_stream(path, compression=None), word_encoder(tokenizer)
+            for doc_id, data in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]) if len(batch) else ()):
+                plain = data + struct.pack("<I", end_id)
                 frame = pack.compress(plain)
                 out.write(frame)
                 ids.append(NO_ID if doc_id is None else doc_id)

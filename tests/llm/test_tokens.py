@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from pyarrow import fs
@@ -17,19 +18,25 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ODD = [None, "", " ", "\n", "a  b", "a \n b", "a\n  \nb c", " x", "  x", "don't  we'll 'S", "é ü z   k", "a | b | c", "<|endoftext|> x", "tab\t x \x1c y", "12 34 _ _a", "日本 語 テ"]
 
 
+PLAIN = Tokenizer.from_file(PATH)
+PLAIN.encode_special_tokens = True
+
+
 def _plain(text):
-    t = Tokenizer.from_file(PATH)
-    t.encode_special_tokens = True
-    return t.encode(text or "", add_special_tokens=False).ids
+    return PLAIN.encode(text or "", add_special_tokens=False).ids
 
 
 def test_words_encode_like_whole_texts(monkeypatch):
     monkeypatch.setattr(tokens, "LONG", 40)
+    monkeypatch.setattr(tokens, "SLICE", 900)
     monkeypatch.setattr(tokens, "KEPT_WORDS", 50)
+    monkeypatch.setattr(tokens, "JOINED_WORDS", 3)
     rng, encoder = random.Random(5), WordEncoder(PATH)
-    made = ["".join(rng.choice("ab c\n\t.,'|1é_²!  ") for _ in range(rng.randint(0, 200))) for _ in range(300)]
-    for text in [t for t in ODD if t] + made:
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == _plain(text), repr(text)
+    made = ["".join(rng.choice("ab c\n\t.,'|1é_²!  s") for _ in range(rng.randint(0, 200))) for _ in range(3000)]
+    long = ["word after word, " * 100, "a\x01b \x00 c\x01", "Ab\n\nCd\n \u3000e \x85f\n\u3000g x² ½a.", "\nAb", "\n\n"]
+    texts = [*ODD, *made, *long]
+    for text, ids in zip(texts, encoder.encode(pa.array(texts)), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == _plain(text), repr(text)
 
 
 def test_round_trip(spark, tmp_path):
