@@ -36,17 +36,16 @@ LONG = 1 << 20
 SLICE = 1 << 23
 KEPT_WORDS = 800_000
 JOINED_WORDS = 200
-MARKS = ".,;:!?|%&$*#\n "
 BREAK, GAP = "\x01", "\x00"
 _BEFORE_WORD = re.compile(r"(?= \w)")
-WORD_START = r"([ \n][^\s\x0b\x1c-\x1f\x{85}\p{Z}])"
+BETWEEN_WORDS = r"([ \n][^\s\x0b\x1c-\x1f\x{85}\p{Z}])|([A-Za-zÀ-ÖØ-öø-ɏ])([.,;:!?|%&$*#\n])"
 
 
 class WordEncoder:
     """Encodes columns of texts by their different words and remembers the ids of each word.
 
     The byte-level pattern always starts a new token at a space or line break
-    before another character, and after letters that one of MARKS follows, so
+    before another character, and between a letter and a mark, so
     the ids of the pieces between such places are those of the whole text.
     Bare words go to the library many at a time, kept apart by a byte that no
     merge of the vocabulary contains. Strings of special tokens are ordinary text.
@@ -75,7 +74,7 @@ class WordEncoder:
 
     def _encode(self, texts: pa.Array) -> Iterator[bytes]:
         odd = pc.match_substring(texts, BREAK)
-        marked = pc.replace_substring_regex(pc.if_else(odd, "", texts), WORD_START, BREAK + r"\1")
+        marked = pc.replace_substring_regex(pc.if_else(odd, "", texts), BETWEEN_WORDS, rf"\2{BREAK}\1\3")
         pieces = pc.split_pattern(marked, BREAK)
         coded = pieces.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
@@ -94,28 +93,21 @@ class WordEncoder:
             yield array("I", self.texts.encode(text.as_py(), add_special_tokens=False).ids).tobytes() if is_odd else data[lo:hi]
 
     def _learn(self, words: list[str]) -> None:
-        """Add the ids of new words; a line break before a word and marks after it are encoded apart."""
-        cut, other = {}, []
-        for w in words:
-            bare = w.rstrip(MARKS)
-            end, bare = len(bare), bare.removeprefix("\n")
-            if bare.removeprefix(" ").isalpha():
-                cut[w] = w[: end - len(bare)], bare, w[end:]
-            else:
-                other.append(w)
-        other += {x for before, _, after in cut.values() for x in (before, after) if x not in self.known}
+        """Add the ids of new words; a line break before a word is encoded apart."""
+        after_break = [w for w in words if w[:1] == "\n" and w[1:].isalpha()]
+        new = {w[1:] for w in after_break if w[1:] not in self.known}.union(words).difference(after_break)
+        bare = [w for w in new if w.removeprefix(" ").isalpha()]
+        other = ["\n", *new.difference(bare)]
         for w, e in zip(other, self.texts.encode_batch_fast(other, add_special_tokens=False)):
             self.known[w] = array("I", e.ids).tobytes()
-        bare = [w for w in {w for _, w, _ in cut.values()} if w not in self.known]
         for i in range(0, len(bare), JOINED_WORDS):
             part = bare[i : i + JOINED_WORDS]
             ids = np.array(self.words.encode(GAP.join(part), add_special_tokens=False).ids, np.uint32)
-            data, at = ids.tobytes(), 0
-            for w, end in zip(part, [*(4 * np.flatnonzero(ids == self.gap)).tolist(), len(data)], strict=True):
-                self.known[w] = data[at:end]
-                at = end + 4
-        for w, (before, word, after) in cut.items():
-            self.known[w] = self.known[before] + self.known[word] + self.known[after]
+            data, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self.gap)).tolist()
+            starts = [0, *(end + 4 for end in ends)]
+            self.known.update(zip(part, [data[a:b] for a, b in zip(starts, [*ends, len(data)], strict=True)], strict=True))
+        for w in after_break:
+            self.known[w] = self.known["\n"] + self.known[w[1:]]
 
 
 def _parts(text: str) -> list[str]:
