@@ -22,6 +22,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabstat.llm.order import by_chance
 from tabstat.session import settled
 
 TRAIN_ROWS = 20_000
@@ -97,7 +98,7 @@ def train_filter(findings: DataFrame, train_rows: int = TRAIN_ROWS, seed: int =
     """
     rows = findings.where("candidate != '' and is_secret is not null")
     share = min(1.0, train_rows / max(1, rows.count()))
-    rows = settled(rows.where(F.pmod(F.xxhash64("candidate", "before"), F.lit(1_000_000)) < int(share * 1_000_000)))
+    rows = settled(rows.where(by_chance(share, "candidate", "before")))
     sample = [r.asDict() for r in rows.select("path", "before", "candidate", "after", F.col("is_secret").cast("int").alias("is_secret")).collect()]
     if len({r["is_secret"] for r in sample}) < 2:
         raise ValueError("labelled findings of both kinds are needed")

@@ -24,7 +24,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstat.llm.words import mixed, shingle_sets
@@ -187,9 +187,12 @@ def _compare(percent: int):
     return run
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Row keys are equal for exact repeats of a document only."""
-    return docs.withColumn("row_key", F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+ROW_KEY = "struct<id:bigint,text:bigint>"
+
+
+def _row_key() -> Column:
+    """Equal for exact repeats of a document only: its id and a hash of its text."""
+    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64(F.col("text").cast("string")).alias("text")).alias("row_key")
 
 
 def jaccard_groups(docs: DataFrame, width: int = 4, percent: int = 85, block: int = 2_000_000) -> DataFrame:
@@ -213,8 +216,8 @@ def jaccard_groups(docs: DataFrame, width: int = 4, percent: int = 85, block: in
 
 def _grouped(docs: DataFrame, width: int, percent: int, block: int) -> DataFrame:
     """The groups with each row's key and, where it has words, the key of its group."""
-    rows = _keyed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")))
-    signed = settled(rows.mapInArrow(_signatures(width), "doc_id long, row_key long, n_shingles long, set_id long"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), _row_key())
+    signed = settled(rows.mapInArrow(_signatures(width), f"doc_id long, row_key {ROW_KEY}, n_shingles long, set_id long"))
     sets = settled(signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"), F.count("*").alias("copies"), F.first("n_shingles").alias("n")))
 
     owners = rows.mapInArrow(_sampled(width), "entry long, set_id long").groupBy("entry").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("top"))
@@ -222,11 +225,16 @@ def _grouped(docs: DataFrame, width: int, percent: int, block: int) -> DataFrame
     may = sets.join(alone, "set_id", "left").where(F.coalesce("alone", F.lit(0)) <= F.col("n") - F.ceil(F.col("n") * percent / 100))
     full = rows.select("row_key", "text").join(may.select("row_key", "set_id"), "row_key")
     full = settled(full.select("set_id", "text").mapInArrow(_full_sets(width), "set_id long, shingles binary"))
+    if full.count() > may.count():  # rows that repeat as a whole
+        full = settled(full.dropDuplicates(["set_id"]))
 
     entries = settled(full.mapInArrow(_blocks(percent), "entry long, set_id long"))
     lists = settled(entries.groupBy("entry").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("top")).where("hub < top").drop("top"))
-    shared = entries.join(lists, "entry").where("hub < set_id").select("hub", "set_id").distinct()
-    clusters = connected_components(shared, "hub", "set_id").select(F.col("node").alias("set_id"), F.col("component").alias("cluster"))
+    hubs = entries.join(lists, "entry").groupBy("set_id").agg(F.collect_set("hub").alias("hubs"))
+    hubs = settled(hubs.select("set_id", F.array_min("hubs").alias("hub"), "hubs"))
+    joined = hubs.select("hubs", "hub").distinct().select("hub", F.explode("hubs").alias("other"))
+    names = connected_components(joined, "hub", "other").select(F.col("node").alias("hub"), F.col("component").alias("cluster"))
+    clusters = hubs.select("set_id", "hub").join(names, "hub").select("set_id", "cluster")
     members = settled(clusters.join(sets, "set_id").select("set_id", "cluster", "copies", "n"))
     parts = members.groupBy("cluster").agg(F.ceil(F.sum("n") / block).alias("parts"))
     members = members.join(parts, "cluster").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts"))
@@ -252,9 +260,10 @@ def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -
     """
     groups = _grouped(docs, width, percent, 2_000_000)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    first = groups.groupBy(F.coalesce("group_key", "row_key"), F.col("group_key").isNull()).agg(F.min(order).alias("first"))
-    kept = _keyed(docs).join(first.select("first.row_key"), "row_key", "left_semi")
-    return kept.dropDuplicates(["row_key"]).select(*docs.columns)
+    alone = F.when(F.col("group_key").isNull(), F.col("row_key"))
+    first = groups.groupBy("group_key", alone).agg(F.min(order).alias("first"))
+    kept = docs.select(F.struct("*").alias("doc"), _row_key()).join(first.select("first.row_key"), "row_key", "left_semi")
+    return kept.dropDuplicates(["row_key"]).select("doc.*")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabstat.llm.order import by_chance
 from tabstat.llm.words import text_bytes
 from tabstat.session import read_table, settled
 
@@ -24,6 +25,7 @@ GRAM = 4
 SLOTS = 1 << 20
 HASHES = 2
 TRAIN_ROWS = 5_000
+LEAST_ROWS = 200
 LEAST_SHARE = 2e-5
 UNKNOWN = "und"
 BLOCK = 1 << 21
@@ -112,15 +114,19 @@ class LanguageFilters:
 
 
 def learn_languages(docs: DataFrame, train_rows: int = TRAIN_ROWS) -> LanguageFilters:
-    """Filters from about ``train_rows`` rows of (text, lang), chosen by hash; all of them if there are fewer.
+    """Filters from rows of (text, lang) chosen by hash, about equally many of each language and ``train_rows`` in all.
 
+    A language with fewer rows gives all of them, one with more at least
+    ``LEAST_ROWS``, and copies of a text count once.
     Rows without a language are left out. A language knows the n-grams that
     make up at least ``LEAST_SHARE`` of its own, so what is collected is
     bounded, and that are not four times as common in another language.
     """
     known = docs.where("lang is not null and text is not null").select("text", "lang")
-    share = min(1.0, train_rows / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    each = max(LEAST_ROWS, train_rows // max(1, len(sizes)))
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, each / n))])[F.col("lang")] if sizes else F.lit(1.0)
+    sample = known.where(by_chance(share, "text")).dropDuplicates(["lang", "text"])
     counts = settled(sample.mapInArrow(_counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     totals = {r[0]: r[1] for r in counts.groupBy("lang").agg(F.sum("n")).collect()}
     total = F.create_map(*[F.lit(x) for pair in totals.items() for x in pair])[F.col("lang")] if totals else F.lit(1)

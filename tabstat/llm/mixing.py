@@ -75,12 +75,12 @@ def _dot(probabilities: Column, step: Column) -> Column:
     return F.aggregate(F.zip_with(probabilities, step, lambda p, s: p * s), F.lit(0.0), lambda a, x: a + x)
 
 
-def fit_rates(rows: DataFrame, targets: list[float], least: float = 0.0, tolerance: float = 1e-4, steps: int = 60) -> DataFrame:
+def fit_rates(rows: DataFrame, targets: list[float], least: float = 0.0, tolerance: float = 1e-4) -> DataFrame:
     """``rows`` (tokens, domains) with the ``rate`` of each, at least ``least``, that meets the expected domain totals.
 
     Distances are measured in units of the domains' own spread, for which a
     full gradient step always brings the totals closer. Targets that no rates
-    can meet are approached as far as possible.
+    can meet are approached until ten steps bring them less than one per cent closer.
     """
     k = len(targets)
     rows = settled(rows.withColumn("rate", F.lit(1.0)))
@@ -88,6 +88,7 @@ def fit_rates(rows: DataFrame, targets: list[float], least: float = 0.0, toleran
     spread = rows.agg(*[F.coalesce(F.sum(F.col("tokens") * p[i] * p[j]), F.lit(0.0)) for i in range(k) for j in range(k)]).first()
     inverse = np.linalg.pinv(np.array(spread, float).reshape(k, k), rcond=1e-9, hermitian=True)
     taken: list[list[float]] = []
+    done, before = 0, np.inf
 
     def moved() -> DataFrame:
         if not taken:
@@ -95,15 +96,18 @@ def fit_rates(rows: DataFrame, targets: list[float], least: float = 0.0, toleran
         path = F.array(*[F.array(*map(F.lit, s)) for s in taken])
         return rows.withColumn("rate", F.aggregate(path, F.col("rate"), lambda r, s: F.greatest(F.lit(float(least)), r - _dot(F.col("domains"), s))))
 
-    for done in range(steps):
+    while True:
         totals = moved().agg(*[F.coalesce(F.sum(F.col("rate") * F.col("tokens") * p[i]), F.lit(0.0)) for i in range(k)]).first()
         off = np.array(totals, float) - np.array(targets, float)
         if np.abs(off).max() <= tolerance * max(1.0, float(np.max(targets))):
-            break
+            return moved()
         taken.append((inverse @ off).tolist())
-        if done % 10 == 9:
+        done += 1
+        if done % 10 == 0:
             rows, taken = settled(moved()), []
-    return moved()
+            if np.abs(off).max() > 0.99 * before:
+                return rows
+            before = np.abs(off).max()
 
 
 def quality_domains(labels: DataFrame) -> DataFrame:
@@ -134,11 +138,11 @@ def repeat_by_weight(docs: DataFrame, labels: DataFrame, lifts: dict[str, float]
     rows, names = domain_posteriors(docs, labels)
     totals = rows.agg(*[F.coalesce(F.sum(F.col("tokens") * F.col("domains")[i]), F.lit(0.0)) for i in range(len(names))]).first()
     rated = fit_rates(rows, [t * max(1.0, lifts.get(n, 1.0)) for n, t in zip(names, totals)], least=1.0)
-    chance = F.pmod(F.xxhash64("row_key", F.lit(1)), F.lit(1_000_000)) / 1_000_000
+    chance = F.xxhash64("row_key", F.lit(1)) / 2.0**64 + 0.5
     more = rated.withColumn("copies", F.floor(F.col("rate") + chance)).where("copies > 1").groupBy("row_key").agg(F.max("copies").alias("copies"))
-    keyed = docs.withColumn("row_key", F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+    keyed = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")).alias("row_key"))
     joined = keyed.join(more, "row_key", "left").withColumn("copy", F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1)).cast("int"))))
-    return joined.select(*docs.columns)
+    return joined.select("doc.*")
 
 
 def mixed_corpus(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,18 @@
-"""Row numbers and running totals over a whole ordered table."""
+"""Row numbers and running totals over a whole ordered table, and samples by hash."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabstat.session import settled
 
 
+def by_chance(share: Column | float, *columns: str) -> Column:
+    """True for about this share of the values of ``columns``, always the same ones, however small the share is."""
+    return (F.xxhash64(*columns) / 2.0**64 + 0.5) <= share
+
+
 def numbered(rows: DataFrame, keys: list, totals: tuple[str, ...] = ()) -> DataFrame:
     """The rows with ``row``, their number from 0 in the order of ``keys``, and ``<t>_before`` for each column in ``totals``.
 

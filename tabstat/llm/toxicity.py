@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabstat.llm.order import by_chance
 from tabstat.session import read_table, settled
 
 TRAIN_ROWS = 12_000
@@ -173,7 +174,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_R
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = min(1.0, train_rows / max(1, known.count()))
-    known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    known = known.where(by_chance(share, "doc_id"))
     return settled(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "toxic"))
 
 

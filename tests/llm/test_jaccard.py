@@ -83,3 +83,12 @@ def test_similar_sets_share_an_index_entry(percent):
             pairs += 1
             assert len(np.intersect1d(block_entries(a, percent), block_entries(b, percent)))
     assert pairs > 100
+
+
+def test_rows_that_repeat_as_a_whole(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text)] * 50 + [(2, text + " more"), (3, "another text altogether with few words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r["doc_id"], r["component_id"], r["n_links"]) for r in jaccard_groups(docs).collect()}
+    assert got == {(1, 1, 50), (2, 1, 50), (3, 3, 0)}
+    assert sorted(r["doc_id"] for r in keep_one_of_each_group(docs).collect()) == [1, 3]
