@@ -75,12 +75,13 @@ def _dot(probabilities: Column, step: Column) -> Column:
     return F.aggregate(F.zip_with(probabilities, step, lambda p, s: p * s), F.lit(0.0), lambda a, x: a + x)
 
 
-def fit_rates(rows: DataFrame, targets: list[float], least: float = 0.0, tolerance: float = 1e-4) -> DataFrame:
+def fit_rates(rows: DataFrame, targets: list[float], least: float = 0.0, tolerance: float = 1e-4, steps: int = 60) -> DataFrame:
     """``rows`` (tokens, domains) with the ``rate`` of each, at least ``least``, that meets the expected domain totals.
 
     Distances are measured in units of the domains' own spread, for which a
     full gradient step always brings the totals closer. Targets that no rates
-    can meet are approached until ten steps bring them less than one per cent closer.
+    can meet are approached for ``steps`` steps, or until ten steps bring them
+    less than one per cent closer.
     """
     k = len(targets)
     rows = settled(rows.withColumn("rate", F.lit(1.0)))
@@ -88,7 +89,7 @@ def fit_rates(rows: DataFrame, targets: list[float], least: float = 0.0, toleran
     spread = rows.agg(*[F.coalesce(F.sum(F.col("tokens") * p[i] * p[j]), F.lit(0.0)) for i in range(k) for j in range(k)]).first()
     inverse = np.linalg.pinv(np.array(spread, float).reshape(k, k), rcond=1e-9, hermitian=True)
     taken: list[list[float]] = []
-    done, before = 0, np.inf
+    before = np.inf
 
     def moved() -> DataFrame:
         if not taken:
@@ -96,18 +97,18 @@ def fit_rates(rows: DataFrame, targets: list[float], least: float = 0.0, toleran
         path = F.array(*[F.array(*map(F.lit, s)) for s in taken])
         return rows.withColumn("rate", F.aggregate(path, F.col("rate"), lambda r, s: F.greatest(F.lit(float(least)), r - _dot(F.col("domains"), s))))
 
-    while True:
+    for done in range(steps):
         totals = moved().agg(*[F.coalesce(F.sum(F.col("rate") * F.col("tokens") * p[i]), F.lit(0.0)) for i in range(k)]).first()
         off = np.array(totals, float) - np.array(targets, float)
         if np.abs(off).max() <= tolerance * max(1.0, float(np.max(targets))):
-            return moved()
+            break
         taken.append((inverse @ off).tolist())
-        done += 1
-        if done % 10 == 0:
+        if done % 10 == 9:
             rows, taken = settled(moved()), []
             if np.abs(off).max() > 0.99 * before:
-                return rows
+                break
             before = np.abs(off).max()
+    return moved()
 
 
 def quality_domains(labels: DataFrame) -> DataFrame:
