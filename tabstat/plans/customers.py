@@ -420,7 +420,7 @@ def crosstab_association(spark: SparkSession, folder: str, a: str = "education",
 
 
 def fisher_exact(spark: SparkSession, folder: str, a: str = "complain", b: str = "response") -> DataFrame:
-    """Two-sided Fisher exact test; the 2 x 2 table is aggregated in Spark and the hypergeometric sum runs on those four counts."""
+    """Two-sided Fisher exact test of a table of at most 12 cells, whose counts are aggregated in Spark; larger ones have no p."""
     df = customers(spark, folder)
     c = df.select(F.col(a).cast("string").alias("a"), F.col(b).cast("string").alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
     counts = c.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).withColumn("__k", F.lit(1))
@@ -432,6 +432,8 @@ def fisher_exact(spark: SparkSession, folder: str, a: str = "complain", b: str =
             (x11, x12), (x21, x22) = tab.to_numpy(dtype=float)
             p = association.fisher_2x2_p(x11, x12, x21, x22)
             orr = (x11 * x22) / (x12 * x21) if x12 * x21 > 0 else None
+        elif tab.size <= association.FISHER_CELLS:
+            p = association.fisher_p(tab.to_numpy())
         return pd.DataFrame({"a": [a], "b": [b], "p": [p], "odds_ratio": [orr]})
 
     return counts.groupBy("__k").applyInPandas(run, "a string, b string, p double, odds_ratio double")
