@@ -11,6 +11,9 @@ a threshold. The join relies on relations between sets at two levels:
   its whole cluster are computed once; the next, similar set starts from those
   numbers and visits only the lists of the shingles in which the two differ.
 
+Sets that meet in the index are linked through the few sets that name its
+lists, so large groups of copies add no edges to each other.
+
 Before that, a count of shingles that no other set has drops every set that
 is too much of its own to have a partner. Equal sets are one set with a copy
 count, so groups of copies never meet each other row by row. Shingles and sets
@@ -230,8 +233,9 @@ def _grouped(docs: DataFrame, width: int, percent: int, block: int) -> DataFrame
 
     entries = settled(full.mapInArrow(_blocks(percent), "entry long, set_id long"))
     lists = settled(entries.groupBy("entry").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("top")).where("hub < top").drop("top"))
-    hubs = entries.join(lists, "entry").groupBy("set_id").agg(F.collect_set("hub").alias("hubs"))
-    hubs = settled(hubs.select("set_id", F.array_min("hubs").alias("hub"), "hubs"))
+    shared = entries.join(lists, "entry").select("hub", "set_id").distinct()
+    hubs = shared.groupBy("set_id").agg(F.sort_array(F.collect_list("hub")).alias("hubs"))
+    hubs = settled(hubs.select("set_id", F.col("hubs")[0].alias("hub"), "hubs"))
     joined = hubs.select("hubs", "hub").distinct().select("hub", F.explode("hubs").alias("other"))
     names = connected_components(joined, "hub", "other").select(F.col("node").alias("hub"), F.col("component").alias("cluster"))
     clusters = hubs.select("set_id", "hub").join(names, "hub").select("set_id", "cluster")
