@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import zlib
 from statistics import NormalDist
+from urllib.request import url2pathname
 
 import numpy as np
 import pandas as pd
@@ -171,24 +172,34 @@ def clean_report_from_users(users: DataFrame, specs: DataFrame) -> DataFrame:
     )
 
 
+def _replace_rows(rows: DataFrame, path: str, without: DataFrame) -> None:
+    """Writes rows partitioned by experiment in place of those that their experiments had.
+
+    Overwriting leaves partitions alone that get no rows, so those of the experiments ``without`` any are
+    overwritten with an empty table each.
+    """
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("experiment").parquet(path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    parts = written.select("experiment", F.regexp_extract("_metadata.file_path", "^(.*)/", 1).alias("part"))
+    empty = rows.sparkSession.createDataFrame([], rows.drop("experiment").schema)
+    for r in parts.join(without, "experiment", "left_semi").select("part").distinct().collect():
+        empty.write.mode("overwrite").parquet(url2pathname(r["part"]))
+
+
 def experiment_clean(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Cleans every experiment, writes clean and quarantined rows, returns the counts.
 
-    Tables are written partitioned by experiment with dynamic partition
-    overwrite, so a rerun replaces an experiment's rows instead of appending.
+    A rerun replaces the rows of every experiment in the registry, also where
+    none are left, and keeps those of other experiments.
     """
     exposures, specs = load(spark, folder)
     tagged = tag_exposures(exposures, specs)
     users = settled(first_per_user(tagged))
     base = out or output_dir(spark, "experiment_clean")
-    clean = clean_rows_from_users(users)
-    (
-        clean.select("experiment", "user_id", "exposure_id", "event_time", "label", "is_treatment", F.col("y").alias("target_value"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("experiment")
-        .parquet(base + "/clean")
-    )
+    report = clean_report_from_users(users, specs)
+    clean = clean_rows_from_users(users).select(
+        "experiment", "user_id", "exposure_id", "event_time", "label", "is_treatment", F.col("y").alias("target_value"))
+    _replace_rows(clean, base + "/clean", report.where("clean = 0"))
     # Quarantine: every removed row with its reason. Duplicates are rows other
     # than the user's first; exact copies of the first row beyond one count too.
     # They are found by row and not by user alone, so a very active user is spread.
@@ -205,16 +216,10 @@ def experiment_clean(spark: SparkSession, folder: str, out: str | None = None) -
         .when(kept & ~is_first, "duplicate")
         .when(kept & is_first & F.col("y").isNull(), "missing_target")
     )
-    (
-        q.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select("experiment", "exposure_id", "user_id", "received_at", "group", "landing_page", "label", "y", "reason")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("experiment")
-        .parquet(base + "/quarantine")
-    )
-    return clean_report_from_users(users, specs)
+    removed = q.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        "experiment", "exposure_id", "user_id", "received_at", "group", "landing_page", "label", "y", "reason")
+    _replace_rows(removed, base + "/quarantine", report.where("clean = raw"))
+    return report
 
 
 # ---------------------------------------------------------------- arm moments
@@ -748,7 +753,7 @@ def bootstrap_diff_from(clean: DataFrame, reps: int = 1000, seed: int = 42) -> D
 
 def bootstrap_diff(spark: SparkSession, folder: str, reps: int = 1000, seed: int = 42) -> DataFrame:
     exposures, specs = load(spark, folder)
-    return bootstrap_diff_from(clean_rows(exposures, specs), reps, seed)
+    return specs.select("experiment").join(bootstrap_diff_from(clean_rows(exposures, specs), reps, seed), "experiment", "left")
 
 
 def _dealt(rng: np.random.Generator, sizes: np.ndarray, wanted: np.ndarray):
@@ -824,7 +829,7 @@ def permutation_test_from(clean: DataFrame, m: DataFrame, reps: int = 1000, seed
 def permutation_test(spark: SparkSession, folder: str, reps: int = 1000, seed: int = 42) -> DataFrame:
     exposures, specs = load(spark, folder)
     clean = clean_rows(exposures, specs)
-    return permutation_test_from(clean, arm_moments(clean, specs), reps, seed)
+    return specs.select("experiment").join(permutation_test_from(clean, arm_moments(clean, specs), reps, seed), "experiment", "left")
 
 
 # ---------------------------------------------------------------- segments and days

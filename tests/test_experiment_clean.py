@@ -29,3 +29,16 @@ def test_counts_and_quarantine(spark, tmp_path):
         removed = spark.read.parquet(f"{tmp_path}/out/quarantine").collect()
         assert sorted((x.exposure_id, x.reason) for x in removed) == [
             (1, "duplicate"), (2, "mismatched"), (3, "duplicate"), (4, "missing_target"), (5, "invalid_label"), (6, "invalid_label")]
+
+
+def test_rerun_clears_an_experiment_without_rows(spark, tmp_path):
+    specs = [(name, "A", ["A", "B"], "converted", "binary", START.date(), None, None) for name in ("stays", "a b/c%20")]
+    spark.createDataFrame(specs, """experiment string, control_label string, arm_labels array<string>, target string, target_kind string,
+        started_on date, ended_on date, min_effect double""").write.parquet(f"{tmp_path}/experiment_specs.parquet")
+    for names in (("stays", "a b/c%20"), ("stays",)):
+        rows = [(name, x, x, "2024-03-01 10:00:00.000000", START, label, None, 1, None, "mobile", "DE") for name in names for x, label in ((1, "A"), (2, "C"))]
+        spark.createDataFrame(rows, """experiment string, exposure_id long, user_id long, ts string, received_at timestamp, `group` string,
+            landing_page string, converted int, revenue double, device string, country string""").write.mode("overwrite").parquet(f"{tmp_path}/exposures.parquet")
+        X.experiment_clean(spark, str(tmp_path), f"{tmp_path}/out").collect()
+        for table in ("clean", "quarantine"):
+            assert {r.experiment for r in spark.read.parquet(f"{tmp_path}/out/{table}").collect()} == set(names)
