@@ -1123,7 +1123,10 @@ def logit_fits(clean: DataFrame, same_rows: bool = False) -> DataFrame:
 
 def logit_effect(spark: SparkSession, folder: str) -> DataFrame:
     exposures, specs = load(spark, folder)
-    return logit_fits(clean_rows(exposures, specs))
+    models = F.explode(F.array(F.lit("simple"), F.lit("adjusted"))).alias("model")
+    binary = specs.where("target_kind = 'binary'").select("experiment", models)
+    fits = binary.join(logit_fits(clean_rows(exposures, specs)), ["experiment", "model"], "left")
+    return fits.withColumn("status", F.coalesce("status", F.lit("failed")))
 
 
 def likelihood_ratio_test(spark: SparkSession, folder: str) -> DataFrame:
@@ -1131,7 +1134,7 @@ def likelihood_ratio_test(spark: SparkSession, folder: str) -> DataFrame:
     fits = logit_fits(clean_rows(exposures, specs), same_rows=True)
     s = fits.where(F.col("model") == "simple").select("experiment", F.col("log_lik").alias("ll0"), F.col("k").alias("k0"), F.col("status").alias("s0"))
     a = fits.where(F.col("model") == "adjusted").select("experiment", F.col("log_lik").alias("ll1"), F.col("k").alias("k1"), F.col("status").alias("s1"))
-    j = s.join(a, "experiment", "full")
+    j = specs.where("target_kind = 'binary'").select("experiment").join(s, "experiment", "left").join(a, "experiment", "left")
     ok = (F.col("s0") == "ok") & (F.col("s1") == "ok")
     lr = F.greatest(F.lit(0.0), 2 * (F.col("ll1") - F.col("ll0")))
     j = j.withColumn("lr", F.when(ok, lr)).withColumn("df", F.when(ok, (F.col("k1") - F.col("k0")).cast("int")))

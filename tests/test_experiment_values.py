@@ -48,7 +48,7 @@ def folder(spark, log, tmp_path_factory) -> str:
     spark.createDataFrame(rows, """experiment string, exposure_id long, user_id long, ts string, received_at timestamp, `group` string,
         landing_page string, converted int, revenue double, device string, country string""").write.parquet(f"{path}/exposures.parquet")
     specs = [("signup", "A", ["A", "B"], "converted", "binary", START.date(), None, None), ("spend", "A", ["A", "B"], "revenue", "continuous", START.date(), None, None),
-             ("nobody", "A", ["A", "B"], "revenue", "continuous", START.date(), None, None)]
+             ("no clicks", "A", ["A", "B"], "converted", "binary", START.date(), None, None), ("nobody", "A", ["A", "B"], "revenue", "continuous", START.date(), None, None)]
     spark.createDataFrame(specs, """experiment string, control_label string, arm_labels array<string>, target string, target_kind string,
         started_on date, ended_on date, min_effect double""").write.parquet(f"{path}/experiment_specs.parquet")
     return str(path)
@@ -183,6 +183,12 @@ def test_logistic_models_and_their_comparison(spark, folder, log):
     assert r.df == 2 and (r.lr, r.p) == pytest.approx((lr, chi2_upper(lr, 2)), rel=1e-4)
 
 
+def test_logistic_models_of_an_experiment_without_rows(spark, folder):
+    got = by(X.logit_effect(spark, folder), "experiment", "model")
+    assert {(got["no clicks", m].status, got["no clicks", m].coef) for m in ("simple", "adjusted")} == {("failed", None)}
+    assert tuple(by(X.likelihood_ratio_test(spark, folder), "experiment")["no clicks"])[1:] == (None, None, None, "failed")
+
+
 def test_bayesian_means(spark, folder, log):
     c, t = arms(log, "spend")
     everyone = np.append(c, t)
