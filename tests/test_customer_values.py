@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from tabstat.plans import cards, customers
-from tests.distributions import chi2_upper, f_upper, normal_upper, t_both
+from distributions import chi2_upper, f_upper, normal_upper, t_both
 
 
 @pytest.fixture(scope="module")

@@ -14,7 +14,7 @@ import pandas as pd
 import pytest
 
 from tabstat.plans import experiments as X
-from tests.distributions import chi2_upper, normal_upper, t_both
+from distributions import chi2_upper, normal_upper, t_both
 
 START = dt.datetime(2024, 3, 1)
 Z = 1.959964
