@@ -27,7 +27,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabstat.llm.words import mixed, shingle_sets
@@ -136,13 +136,13 @@ def links_within(sets: list[np.ndarray], copies: np.ndarray, part: np.ndarray, a
     """
     m, sizes = len(sets), np.array([len(s) for s in sets])
     _, ids, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    rank = np.empty(len(often), np.int64)
-    rank[np.argsort(often, kind="stable")] = np.arange(len(often))
+    rank = np.empty(len(often), np.int32)
+    rank[np.argsort(often, kind="stable")] = np.arange(len(often), dtype=np.int32)
     ids = rank[ids]
     ends = np.cumsum(sizes)
     own = [np.sort(ids[e - n : e]) for e, n in zip(ends.tolist(), sizes.tolist())]
-    flat, owner = np.concatenate(own), np.repeat(np.arange(m), sizes)
-    place = np.arange(len(flat)) - np.repeat(ends - sizes, sizes)
+    flat, owner = np.concatenate(own), np.repeat(np.arange(m, dtype=np.int32), sizes)
+    place = np.arange(len(flat), dtype=np.int32) - np.repeat((ends - sizes).astype(np.int32), sizes)
 
     def index(keep: np.ndarray):
         order = np.argsort(flat[keep], kind="stable")
@@ -226,14 +226,15 @@ def _grouped(docs: DataFrame, width: int, percent: int, block: int) -> DataFrame
     owners = rows.mapInArrow(_sampled(width), "entry long, set_id long").groupBy("entry").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("top"))
     alone = owners.where("set_id = top").groupBy("set_id").agg(F.count("*").alias("alone"))
     may = sets.join(alone, "set_id", "left").where(F.coalesce("alone", F.lit(0)) <= F.col("n") - F.ceil(F.col("n") * percent / 100))
-    full = rows.select("row_key", "text").join(may.select("row_key", "set_id"), "row_key")
+    may = settled(may.select("row_key", "set_id"))
+    full = rows.select("row_key", "text").join(may, "row_key")
     full = settled(full.select("set_id", "text").mapInArrow(_full_sets(width), "set_id long, shingles binary"))
     if full.count() > may.count():  # rows that repeat as a whole
         full = settled(full.dropDuplicates(["set_id"]))
 
-    entries = settled(full.mapInArrow(_blocks(percent), "entry long, set_id long"))
-    lists = settled(entries.groupBy("entry").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("top")).where("hub < top").drop("top"))
-    shared = entries.join(lists, "entry").select("hub", "set_id").distinct()
+    entries, alike = full.mapInArrow(_blocks(percent), "entry long, set_id long"), Window.partitionBy("entry")
+    lists = entries.select("set_id", F.min("set_id").over(alike).alias("hub"), F.max("set_id").over(alike).alias("top"))
+    shared = lists.where("hub < top").select("hub", "set_id").distinct()
     hubs = shared.groupBy("set_id").agg(F.sort_array(F.collect_list("hub")).alias("hubs"))
     hubs = settled(hubs.select("set_id", F.col("hubs")[0].alias("hub"), "hubs"))
     joined = hubs.select("hubs", "hub").distinct().select("hub", F.explode("hubs").alias("other"))
