@@ -167,3 +167,22 @@ def test_card_features(spark, small, transactions):
         joint = pd.crosstab(bins, rows.label.to_numpy()).to_numpy() / len(x)
         alone = np.outer(joint.sum(1), joint.sum(0))
         assert information[feature].mi == pytest.approx((joint[joint > 0] * np.log(joint[joint > 0] / alone[joint > 0])).sum(), abs=1e-9)
+
+
+def test_screening_ranks_different_values_and_not_rows(spark, monkeypatch):
+    """400 made-up customers with five incomes: each outcome's test gets five counts and gives the p of all rows."""
+    rng = np.random.default_rng(4)
+    income, taken = rng.integers(1, 6, 400) * 1000.0, rng.integers(0, 2, (400, len(customers.OUTCOMES)))
+    rows = pd.DataFrame(taken, columns=customers.OUTCOMES).assign(id=range(400), income=income, education="PhD", marital_status="Single")
+    monkeypatch.setattr(customers, "customers", lambda *_: spark.createDataFrame(rows))
+    passed, test = [], customers.groups.mann_whitney_counted
+    monkeypatch.setattr(customers.groups, "mann_whitney_counted", lambda counts, *a: passed.append(counts.count()) or test(counts, *a))
+    got = by(customers.screen_targets(spark, ""), "outcome", "feature")
+    assert passed == [5 * len(customers.OUTCOMES)]
+    for i, outcome in enumerate(customers.OUTCOMES):
+        first = taken[:, i] == 0
+        n1, n2, ties = first.sum(), (~first).sum(), np.unique(income, return_counts=True)[1]
+        u = ranks(income)[first].sum() - n1 * (n1 + 1) / 2
+        sd = math.sqrt(n1 * n2 / 12 * (401 - (ties ** 3 - ties).sum() / (400 * 399)))
+        p = min(1.0, 2 * normal_upper(max(abs(u - n1 * n2 / 2) - 0.5, 0) / sd))
+        assert got[outcome, "income"].p == pytest.approx(p, abs=1e-6)
